@@ -125,7 +125,7 @@ def with_percent_ranks(df: DataFrame, key: str, metrics: Sequence[str], group_co
     joined = join_null_safe(long, ranks, group_cols + ["__metric", "__value"])
     wide = joined.groupBy(key).agg(
         *[F.max(F.when(F.col("__metric") == m, F.col("__pct"))).alias(f"{m}{suffix}") for m in metrics])
-    return df.join(wide, key, "inner")
+    return join_null_safe(df, wide, [key])
 
 
 def with_rank_desc(df: DataFrame, key: str, metric: str, rank_col: str, group_cols: Sequence[str] = (),
@@ -142,7 +142,7 @@ def with_rank_desc(df: DataFrame, key: str, metric: str, rank_col: str, group_co
         F.when(F.col("__value").isNull(), F.col("n_valued") + 1)
         .otherwise(F.col("n_valued") - F.col("below") - F.col("ties") + 1).cast("int").alias(rank_col))
     ranked = join_null_safe(narrow, ranks, group_cols + ["__value"]).select(key, rank_col)
-    return df.join(ranked, key, "inner")
+    return join_null_safe(df, ranked, [key])
 
 
 def top_k_with_ties(df: DataFrame, metric: str, k: int) -> DataFrame:
