@@ -54,6 +54,8 @@ def same(a, b, tol=1e-6) -> bool:
     if isinstance(a, bool) or isinstance(b, bool):
         return bool(a) == bool(b)
     if isinstance(a, (int, float)) and isinstance(b, (int, float)):
+        if a == b:
+            return True
         return abs(a - b) <= tol * max(1.0, abs(a), abs(b))
     if isinstance(a, list) and isinstance(b, list):
         return len(a) == len(b) and all(same(x, y, tol) for x, y in zip(a, b))
