@@ -19,6 +19,7 @@ def build_session(app_name: str = "squadlens", master: str | None = None,
     if master:
         builder = builder.master(master)
     conf = {
+        "spark.driver.memory": "8g",
         "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
