@@ -83,3 +83,13 @@ def title_name_key(col: Column) -> Column:
     capital = F.transform(pieces, lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.substring(p, 2, 1 << 20)))
     joined = F.array_join(capital, "")
     return F.regexp_replace(joined, r"[^\p{L}\p{N} ]", "")
+
+
+def ascii_name_key(col: Column) -> Column:
+    """Alternative join key: lower-case, keep only a-z, digits and spaces, squeeze spaces.
+
+    Accented letters are dropped, so it matches fewer names than ``title_name_key``;
+    kept for extracts keyed this way.
+    """
+    kept = F.regexp_replace(F.lower(col), r"[^a-z0-9 ]", "")
+    return F.trim(F.regexp_replace(kept, r" +", " "))
