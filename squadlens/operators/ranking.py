@@ -22,6 +22,29 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 64
+# Inputs up to this estimated size (sum of the scanned files) are ranked with native
+# windows: one task can sort them comfortably. Larger inputs use the bucketed plan.
+NATIVE_MAX_BYTES = 256 * 1024 * 1024
+
+
+def estimated_input_bytes(df: DataFrame) -> int:
+    """Sum of the optimizer's size estimates of the plan's leaves (the scanned files).
+
+    An upper bound on the rows that reach a window; it needs no pass over the data.
+    """
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    total = 0
+    for i in range(leaves.size()):
+        total += int(str(leaves.apply(i).stats().sizeInBytes()))
+    return total
+
+
+def use_native(df: DataFrame, strategy: str) -> bool:
+    if strategy == "native":
+        return True
+    if strategy == "distributed":
+        return False
+    return estimated_input_bytes(df) <= NATIVE_MAX_BYTES
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "inner") -> DataFrame:
@@ -39,9 +62,21 @@ def join_null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str], how:
     return left.join(renamed, cond, how).drop(*[f"__r_{col}" for col in cols])
 
 
+def resolve_buckets(df: DataFrame, buckets: int | None) -> int:
+    """Bucket count: as given, else at least the session's shuffle partitions, so the
+    running-count work spreads over as many tasks as the cluster is sized for."""
+    if buckets:
+        return buckets
+    try:
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    except (TypeError, ValueError):
+        partitions = 0
+    return max(DEFAULT_BUCKETS, partitions)
+
+
 def _bucket_cuts(value: Column, buckets: int) -> Column:
     """Approximate quantile cut points of ``value``, used only to balance work."""
-    return F.percentile_approx(value, [i / buckets for i in range(1, buckets)], 10000)
+    return F.percentile_approx(value, [i / buckets for i in range(1, buckets)], max(10000, 20 * buckets))
 
 
 def _cumulate(data: DataFrame, gcols: list[str], value_col: str, sum_cols: Sequence[str],
@@ -69,12 +104,13 @@ def _cumulate(data: DataFrame, gcols: list[str], value_col: str, sum_cols: Seque
 
 
 def value_counts_below(counts: DataFrame, group_cols: Sequence[str], value_col: str,
-                       sum_cols: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                       sum_cols: Sequence[str], buckets: int | None = None) -> DataFrame:
     """For a table with one row per ``(group, value)``, add ``<s>_below`` for every ``s``
     in ``sum_cols``: the sum of ``s`` over the group's rows whose value is strictly
     smaller (NULL for a NULL value). Exact; no step sorts a whole group in one task.
     """
     group_cols = list(group_cols)
+    buckets = resolve_buckets(counts, buckets)
     gcols = group_cols or ["__rk_g"]
     data = counts if group_cols else counts.withColumn("__rk_g", F.lit(0))
     cuts = data.groupBy(*gcols).agg(_bucket_cuts(F.col(value_col), buckets).alias("__rk_cuts"))
@@ -84,7 +120,7 @@ def value_counts_below(counts: DataFrame, group_cols: Sequence[str], value_col:
 
 
 def value_ranks(long_df: DataFrame, group_cols: Sequence[str], value_col: str = "value",
-                buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                buckets: int | None = None) -> DataFrame:
     """One row per ``(group, distinct value)`` of ``long_df`` (NULL included) with
     ``below`` (rows strictly below, NULL last), ``ties`` (rows equal), ``n`` (group rows)
     and ``n_valued`` (non-NULL group rows).
@@ -93,6 +129,7 @@ def value_ranks(long_df: DataFrame, group_cols: Sequence[str], value_col: str =
     values, joined back once.
     """
     group_cols = list(group_cols)
+    buckets = resolve_buckets(long_df, buckets)
     gcols = group_cols or ["__rk_g"]
     data = long_df if group_cols else long_df.withColumn("__rk_g", F.lit(0))
     counts = data.groupBy(*gcols, value_col).agg(F.count(F.lit(1)).alias("ties"))
@@ -106,7 +143,7 @@ def value_ranks(long_df: DataFrame, group_cols: Sequence[str], value_col: str =
 
 
 def with_percent_ranks(df: DataFrame, key: str, metrics: Sequence[str], group_cols: Sequence[str] = (),
-                       suffix: str = "_pct", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                       suffix: str = "_pct", buckets: int | None = None, strategy: str = "auto") -> DataFrame:
     """Add ``<metric><suffix>`` = percent rank within ``group_cols``, ascending, NULLs last:
     (rows strictly below) / (group rows - 1), 0 for a one-row group.
 
@@ -116,6 +153,12 @@ def with_percent_ranks(df: DataFrame, key: str, metrics: Sequence[str], group_co
     """
     group_cols = list(group_cols)
     metrics = list(metrics)
+    if use_native(df, strategy):
+        cols = {}
+        for m in metrics:
+            w = Window.partitionBy(*group_cols).orderBy(F.col(m).cast("double").asc_nulls_last())
+            cols[f"{m}{suffix}"] = F.percent_rank().over(w)
+        return df.withColumns(cols)
     narrow = df.select(key, *group_cols, *[F.col(m).cast("double").alias(m) for m in metrics])
     long = narrow.unpivot([key, *group_cols], metrics, "__metric", "__value")
     ranks = value_ranks(long.drop(key), group_cols + ["__metric"], "__value", buckets)
@@ -129,12 +172,15 @@ def with_percent_ranks(df: DataFrame, key: str, metrics: Sequence[str], group_co
 
 
 def with_rank_desc(df: DataFrame, key: str, metric: str, rank_col: str, group_cols: Sequence[str] = (),
-                   buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                   buckets: int | None = None, strategy: str = "auto") -> DataFrame:
     """Add ``rank_col`` = 1 + rows of the same group with a strictly higher ``metric``
     (SQL ``RANK()`` descending with NULLs first is *not* used: NULL metrics rank after
     every valued row and tie with each other).
     """
     group_cols = list(group_cols)
+    if use_native(df, strategy):
+        w = Window.partitionBy(*group_cols).orderBy(F.col(metric).cast("double").desc_nulls_last())
+        return df.withColumn(rank_col, F.rank().over(w).cast("int"))
     narrow = df.select(key, *group_cols, F.col(metric).cast("double").alias("__value"))
     ranks = value_ranks(narrow.drop(key), group_cols, "__value", buckets)
     ranks = ranks.select(
@@ -162,13 +208,17 @@ def top_k_with_ties(df: DataFrame, metric: str, k: int) -> DataFrame:
 
 def exact_quantiles(long_df: DataFrame, group_cols: Sequence[str], value_col: str,
                     probs: Sequence[float], names: Sequence[str],
-                    buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                    buckets: int | None = None, strategy: str = "auto") -> DataFrame:
     """Linearly interpolated quantiles (like SQL ``percentile_cont``) of non-NULL
     ``value_col`` per group, one column per name. Distributed: only the two order
     statistics around each requested position are located, from cumulative counts.
     """
     group_cols = list(group_cols)
     valued = long_df.filter(F.col(value_col).isNotNull())
+    if use_native(long_df, strategy):
+        q = F.percentile(F.col(value_col), [float(p) for p in probs])
+        agg = valued.groupBy(*group_cols).agg(q.alias("__q")) if group_cols else valued.agg(q.alias("__q"))
+        return agg.select(*group_cols, *[F.col("__q")[i].alias(n) for i, n in enumerate(names)])
     ranks = value_ranks(valued, group_cols, value_col, buckets)
     spec = F.array(*[F.struct(F.lit(float(p)).alias("p"), F.lit(n).alias("name"))
                      for p, n in zip(probs, names)])
