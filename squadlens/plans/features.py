@@ -244,11 +244,28 @@ def fit_position_encoder(rows: DataFrame, input_col: str = "position",
     return PipelineModel(stages=[indexer, remap])
 
 
+def position_codes(rows: DataFrame, output_col: str = "position_encoded") -> DataFrame:
+    """Alphabetical (code point) index of each distinct non-null position of ``rows``.
+
+    A lazy plan: distinct positions (a few values) numbered by a dense rank. The single
+    ordered window runs over the distinct values only, never over player rows.
+    """
+    vocab = rows.select("position").filter(c("position").isNotNull()).distinct()
+    return vocab.select("position", (F.dense_rank().over(Window.orderBy("position")) - 1).cast("int")
+                        .alias(output_col))
+
+
+def with_position_codes(x: DataFrame, vocabulary_rows: DataFrame, output_col: str = "position_encoded"
+                        ) -> DataFrame:
+    """Join the codes learned from ``vocabulary_rows``; NULL and unseen positions get -1."""
+    codes = position_codes(vocabulary_rows, output_col)
+    return x.join(F.broadcast(codes), "position", "left") \
+        .withColumn(output_col, F.coalesce(c(output_col), F.lit(-1)))
+
+
 def encode_position_frame(players: DataFrame) -> DataFrame:
-    encoder = fit_position_encoder(players.filter(c("position").isNotNull()))
-    return encoder.transform(players.select("player_id", "position")).select("player_id", "position",
-                                                                             "position_encoded") \
-        .withColumnRenamed("position_encoded", "position_index")
+    coded = with_position_codes(players.select("player_id", "position"), players, "position_index")
+    return coded.select("player_id", "position", "position_index")
 
 
 def encode_position(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -276,8 +293,7 @@ def feature_frame(ps: DataFrame, history: DataFrame | None = None,
     x = group_context(x)
     x = zscores(x)
     x = injury_features(x, history)
-    encoder = position_encoder or fit_position_encoder(ps.filter(c("position").isNotNull()))
-    x = encoder.transform(x)
+    x = position_encoder.transform(x) if position_encoder is not None else with_position_codes(x, ps)
     return x.select(*ID_COLUMNS, *[_dbl(c(f)).alias(f) for f in FEATURES])
 
 
