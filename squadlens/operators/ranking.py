@@ -104,12 +104,17 @@ def _cumulate(data: DataFrame, gcols: list[str], value_col: str, sum_cols: Seque
 
 
 def value_counts_below(counts: DataFrame, group_cols: Sequence[str], value_col: str,
-                       sum_cols: Sequence[str], buckets: int | None = None) -> DataFrame:
+                       sum_cols: Sequence[str], buckets: int | None = None, strategy: str = "auto") -> DataFrame:
     """For a table with one row per ``(group, value)``, add ``<s>_below`` for every ``s``
     in ``sum_cols``: the sum of ``s`` over the group's rows whose value is strictly
     smaller (NULL for a NULL value). Exact; no step sorts a whole group in one task.
     """
     group_cols = list(group_cols)
+    if use_native(counts, strategy):
+        w = Window.partitionBy(*group_cols).orderBy(value_col).rowsBetween(Window.unboundedPreceding, -1)
+        v = F.col(value_col)
+        return counts.withColumns({f"{s}_below": F.when(v.isNotNull(), F.coalesce(F.sum(s).over(w), F.lit(0)))
+                                   for s in sum_cols})
     buckets = resolve_buckets(counts, buckets)
     gcols = group_cols or ["__rk_g"]
     data = counts if group_cols else counts.withColumn("__rk_g", F.lit(0))

@@ -128,6 +128,21 @@ def player_rows(players: DataFrame, performance: DataFrame) -> DataFrame:
     return players.select(*PLAYER_COLUMNS).join(perf, "player_id", "inner")
 
 
+def read_jdbc(spark: SparkSession, url: str, table_or_query: str, properties: dict | None = None,
+              partition_column: str | None = None, lower: int | None = None, upper: int | None = None,
+              partitions: int | None = None) -> DataFrame:
+    """Read a stored table (or a parenthesized, aliased query) from a database.
+
+    With a numeric ``partition_column`` and its bounds, the read is split into
+    ``partitions`` parallel range queries instead of one connection reading everything.
+    """
+    props = dict(properties or {})
+    if partition_column is not None:
+        return spark.read.jdbc(url, table_or_query, column=partition_column, lowerBound=lower,
+                               upperBound=upper, numPartitions=partitions or 1, properties=props)
+    return spark.read.jdbc(url, table_or_query, properties=props)
+
+
 def load_player_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return player_rows(load(spark, data_dir, PLAYERS), load(spark, data_dir, PERFORMANCE))
 

@@ -41,3 +41,12 @@ def test_distributed_quantiles_equal_native(spark, sf0001):
     assert ra.keys() == rb.keys()
     for k in ra:
         assert all(abs(x - y) < 1e-9 for x, y in zip(ra[k][1:], rb[k][1:])), (k, ra[k], rb[k])
+
+
+def test_distributed_running_counts_equal_native(spark, sf0001):
+    ps = T.load_player_rows(spark, sf0001).filter(F.col("minutes_played").isNotNull())
+    counts = ps.groupBy("team", "minutes_played").agg(F.count(F.lit(1)).alias("t"))
+    a = R.value_counts_below(counts, ["team"], "minutes_played", ["t"], strategy="native")
+    b = R.value_counts_below(counts, ["team"], "minutes_played", ["t"], strategy="distributed", buckets=4)
+    key = lambda r: (r["team"], r["minutes_played"])
+    assert sorted((key(r), r["t_below"]) for r in a.collect()) == sorted((key(r), r["t_below"]) for r in b.collect())
