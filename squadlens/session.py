@@ -40,11 +40,14 @@ def build_session(app_name: str = "squadlens", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir``; when that is unset (local runs and tests)
-    a fresh private folder is made and set, so lineage can still be cut.
+    Read from ``spark.checkpoint.dir``. When that is unset, a fresh private folder is
+    made only for a local session (tests, laptops); a cluster session must name shared
+    storage, since executors cannot see a folder on the driver's machine.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a shared folder on a cluster")
         current = tempfile.mkdtemp(prefix="squadlens-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
     if spark.sparkContext.getCheckpointDir() is None:
