@@ -51,7 +51,7 @@ def join_null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str], how:
     """Equi-join on ``cols`` where NULL matches NULL; keeps one copy of the key columns."""
     cols = list(cols)
     if not cols:
-        return left.crossJoin(right)
+        raise ValueError("join_null_safe needs at least one key column")
     renamed = right
     for col in cols:
         renamed = renamed.withColumnRenamed(col, f"__r_{col}")

@@ -25,6 +25,7 @@ from squadlens.functions import draws
 from squadlens.functions import scoring as S
 from squadlens.functions.injury_text import normalize_season
 from squadlens.functions.scoring import c, d, per
+from squadlens.operators.scalars import with_scalars
 from squadlens.sources import tables as T
 
 AS_OF = "2024-06-30"
@@ -165,7 +166,7 @@ def zscores(x: DataFrame) -> DataFrame:
     """
     stats = x.agg(*[agg for col in ZSCORE_COLUMNS for agg in (
         F.avg(_dbl(c(col))).alias(f"__mean_{col}"), F.stddev_samp(_dbl(c(col))).alias(f"__sd_{col}"))])
-    out = x.crossJoin(F.broadcast(stats))
+    out = with_scalars(x, stats)
     cols = {}
     for col in ZSCORE_COLUMNS:
         sd = c(f"__sd_{col}")

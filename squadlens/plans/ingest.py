@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from squadlens.functions.injury_text import (injury_category, normalize_season, parse_duration_days,
                                              parse_report_date, season_of_date, severity, title_name_key)
 from squadlens.functions.scoring import c
+from squadlens.operators.scalars import with_scalars
 from squadlens.session import scratch_path
 from squadlens.sources import tables as T
 from squadlens.sources.files import stack_extracts, write_partitioned
@@ -292,7 +293,7 @@ def injury_integration_report_frame(parsed: DataFrame, players: DataFrame, event
     prone = prone.select(F.transform("__p", lambda x: x.dropFields("order")).alias("most_injury_prone"))
     cats = category_stats_frame(events).agg(
         F.array_sort(F.collect_list(F.struct("injury_category", "injuries", "avg_days"))).alias("category_stats"))
-    return rate.crossJoin(matched).crossJoin(prone).crossJoin(cats)
+    return with_scalars(with_scalars(with_scalars(rate, matched), prone), cats)
 
 
 def injury_integration_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

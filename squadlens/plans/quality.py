@@ -13,6 +13,7 @@ from pyspark.sql import types as TY
 
 from squadlens.functions.scoring import c
 from squadlens.operators.ranking import exact_quantiles, use_native
+from squadlens.operators.scalars import with_scalars
 from squadlens.plans.ingest import STAT_SOURCES, ingest_season_stats_frame
 from squadlens.sources import tables as T
 
@@ -107,7 +108,7 @@ def schema_audit_frame(spark: SparkSession, tables: dict[str, DataFrame],
             c("__rows").alias("rows"), "__e.column_name", "__e.non_null")
         meta_df = spark.createDataFrame(meta, meta_schema)
         rows = counts.select(c("__rows").alias("table_rows"))
-        joined = meta_df.join(F.broadcast(long.drop("rows")), "column_name", "left").crossJoin(rows)
+        joined = with_scalars(meta_df.join(F.broadcast(long.drop("rows")), "column_name", "left"), rows)
         part = joined.select("table_name", "column_name", "expected_type", "actual_type", "status",
                              "non_null", c("table_rows").alias("rows"), "ord")
         out = part if out is None else out.unionByName(part)
