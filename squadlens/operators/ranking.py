@@ -32,11 +32,15 @@ def estimated_input_bytes(df: DataFrame) -> int:
 
     An upper bound on the rows that reach a window; it needs no pass over the data.
     """
-    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
-    total = 0
-    for i in range(leaves.size()):
-        total += int(str(leaves.apply(i).stats().sizeInBytes()))
-    return total
+    try:
+        leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+        total = 0
+        for i in range(leaves.size()):
+            total += int(str(leaves.apply(i).stats().sizeInBytes()))
+        return total
+    except AttributeError:
+        # No access to the optimizer (a remote session): assume the input is large.
+        return NATIVE_MAX_BYTES + 1
 
 
 def use_native(df: DataFrame, strategy: str) -> bool:
