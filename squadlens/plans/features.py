@@ -26,6 +26,7 @@ from squadlens.functions import scoring as S
 from squadlens.functions.injury_text import normalize_season
 from squadlens.functions.scoring import c, d, per
 from squadlens.operators.scalars import with_scalars
+from squadlens.session import checkpoint_root
 from squadlens.sources import tables as T
 
 AS_OF = "2024-06-30"
@@ -142,38 +143,53 @@ def row_features(ps: DataFrame) -> DataFrame:
     })
 
 
-def group_context(x: DataFrame) -> DataFrame:
-    """Team deviation of minutes (NULL as 0), team mean fouls and position mean minutes.
-
-    Two grouped aggregates (one row per team or position) joined back; a NULL team or
-    position matches no group, as in a grouped transform that drops NULL keys.
-    """
-    teams = x.groupBy("team").agg(F.stddev_samp(_dbl(c("minutes_played"))).alias("__team_sd"),
-                                  F.avg(_dbl(c("fouls_committed"))).alias("team_avg_fouls"))
-    positions = x.groupBy("position").agg(F.avg(_dbl(c("minutes_played"))).alias("position_avg_minutes"))
-    out = x.join(teams.filter(c("team").isNotNull()), "team", "left") \
-        .join(positions.filter(c("position").isNotNull()), "position", "left")
-    return out.withColumn("minutes_variance", F.coalesce(c("__team_sd"), F.lit(0.0))).drop("__team_sd")
-
-
 ZSCORE_COLUMNS = ["minutes_played", "tackles", "fouls_committed"]
 
 
-def zscores(x: DataFrame) -> DataFrame:
-    """Global sample z-score and |z| > 2 flag for minutes, tackles and fouls; 0 without spread.
+def context_frames(ps: DataFrame) -> dict[str, DataFrame]:
+    """Team, position and global statistics of ``ps`` from one grouping-sets aggregation.
 
-    One global aggregate (a single row) is broadcast to every row.
+    One pass over the rows (combined map-side) yields the team rows (deviation of
+    minutes, mean fouls), the position rows (mean minutes) and the global row (mean and
+    deviation of minutes, tackles and fouls); the three views read that one small,
+    checkpointed result. NULL teams and positions form no group, as in a grouped transform that
+    drops NULL keys.
     """
-    stats = x.agg(*[agg for col in ZSCORE_COLUMNS for agg in (
-        F.avg(_dbl(c(col))).alias(f"__mean_{col}"), F.stddev_samp(_dbl(c(col))).alias(f"__sd_{col}"))])
-    out = with_scalars(x, stats)
-    cols = {}
+    cols = ["minutes_played", "fouls_committed", "tackles"]
+    x = ps.select("team", "position", *[_dbl(c(col)).alias(col) for col in cols])
+    g = x.groupingSets([["team"], ["position"], []], "team", "position").agg(
+        F.grouping_id().alias("__gid"),
+        F.stddev_samp("minutes_played").alias("team_minutes_sd"),
+        F.avg("fouls_committed").alias("team_avg_fouls"),
+        F.avg("minutes_played").alias("position_avg_minutes"),
+        *[agg for col in ZSCORE_COLUMNS for agg in (
+            F.avg(col).alias(f"mean_{col}"), F.stddev_samp(col).alias(f"sd_{col}"))])
+    # The aggregate is tiny and read by three views; computing it once and keeping it
+    # in the shared checkpoint folder avoids a pass over the rows per view.
+    checkpoint_root(ps.sparkSession)
+    g = g.checkpoint(eager=True)
+    return {
+        "teams": g.filter((c("__gid") == 1) & c("team").isNotNull())
+        .select("team", "team_minutes_sd", "team_avg_fouls"),
+        "positions": g.filter((c("__gid") == 2) & c("position").isNotNull())
+        .select("position", "position_avg_minutes"),
+        "zstats": g.filter(c("__gid") == 3).select(*[f"{p}_{col}" for col in ZSCORE_COLUMNS
+                                                      for p in ("mean", "sd")]),
+    }
+
+
+def apply_context(x: DataFrame, context: dict[str, DataFrame]) -> DataFrame:
+    """Join team and position statistics (small, broadcast by size) and attach the
+    global statistics; derive team context and z-score features from them."""
+    x = x.join(context["teams"], "team", "left").join(context["positions"], "position", "left")
+    x = with_scalars(x, context["zstats"])
+    cols = {"minutes_variance": F.coalesce(c("team_minutes_sd"), F.lit(0.0))}
     for col in ZSCORE_COLUMNS:
-        sd = c(f"__sd_{col}")
-        z = F.when(sd > 0, (_dbl(c(col)) - c(f"__mean_{col}")) / sd).otherwise(F.lit(0.0))
+        sd = c(f"sd_{col}")
+        z = F.when(sd > 0, (_dbl(c(col)) - c(f"mean_{col}")) / sd).otherwise(F.lit(0.0))
         cols[f"{col}_zscore"] = z
         cols[f"{col}_outlier"] = _flag(F.abs(z) > 2)
-    return out.withColumns(cols).drop(*[x for x in out.columns if x.startswith("__")])
+    return x.withColumns(cols)
 
 
 def history_features_frame(events: DataFrame, cutoff: str = HISTORY_CUTOFF) -> DataFrame:
@@ -288,13 +304,16 @@ def feature_frame(ps: DataFrame, history: DataFrame | None = None,
                   position_encoder: PipelineModel | None = None) -> DataFrame:
     """The 162 features for every row of ``ps`` (identity columns kept).
 
-    Team, position and z-score context is computed over the given rows.
+    Team, position and z-score context is computed over the given rows, in one
+    aggregation that also supplies the position vocabulary.
     """
-    x = row_features(ps)
-    x = group_context(x)
-    x = zscores(x)
+    context = context_frames(ps)
+    x = apply_context(row_features(ps), context)
     x = injury_features(x, history)
-    x = position_encoder.transform(x) if position_encoder is not None else with_position_codes(x, ps)
+    if position_encoder is not None:
+        x = position_encoder.transform(x)
+    else:
+        x = with_position_codes(x, context["positions"])
     return x.select(*ID_COLUMNS, *[_dbl(c(f)).alias(f) for f in FEATURES])
 
 
