@@ -159,3 +159,24 @@ def test_feature_matrix_has_the_model_columns(spark, sf0001):
     assert x.columns[len(FT.ID_COLUMNS):] == FT.FEATURES and len(FT.FEATURES) == 162
     row = x.agg(F.count(F.lit(1)).alias("n"), F.max("days_since_injury").alias("d")).first()
     assert row["n"] > 0 and row["d"] == 999.0
+
+
+def test_forest_learns_a_planted_signal(spark):
+    """Made-up rows: the label depends only on minutes; every other feature is noise."""
+    rng = np.random.default_rng(7)
+    n = 600
+    cols = {f: rng.normal(size=n) for f in FT.FEATURES if f != "position_encoded"}
+    cols["minutes_played"] = rng.uniform(0, 3000, size=n)
+    pdf = pd.DataFrame(cols)
+    pdf["label"] = (pdf["minutes_played"] > 2000).astype(int)
+    pdf["performance_id"] = np.arange(n)
+    pdf["position"] = rng.choice(["DF", "MF", "FW"], size=n)
+    df = spark.createDataFrame(pdf)
+    split = M.stratified_split_frame(df.select("performance_id", "label"))
+    rows = df.join(split.select("performance_id", "split"), "performance_id")
+    train, test = rows.filter("split = 'train'"), rows.filter("split = 'test'")
+    prep = M.fit_preprocessing(train)
+    model = M.forest(30, 5, 1).fit(M.with_class_weights(prep.transform(train)))
+    assert M._auc(model.transform(prep.transform(test))) > 0.95
+    top = model.featureImportances.toArray().argmax()
+    assert FT.FEATURES[top] == "minutes_played"
