@@ -180,3 +180,14 @@ def test_forest_learns_a_planted_signal(spark):
     assert M._auc(model.transform(prep.transform(test))) > 0.95
     top = model.featureImportances.toArray().argmax()
     assert FT.FEATURES[top] == "minutes_played"
+
+
+def test_roc_auc_agrees_with_spark_evaluator(spark, sf0001):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    from squadlens.plans import evaluation as V
+    from squadlens.sources import tables as T
+    scores = T.load(spark, sf0001, T.SCORES)
+    ours = V.roc_auc_frame(V.scored_rows(scores)).first()["auc"]
+    theirs = BinaryClassificationEvaluator(rawPredictionCol="risk_probability", labelCol="injured", numBins=0) \
+        .evaluate(scores.select(F.col("risk_probability").cast("double"), F.col("injured").cast("double")))
+    assert math.isclose(ours, theirs, abs_tol=1e-9)
