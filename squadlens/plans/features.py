@@ -15,7 +15,7 @@ change with the partitioning.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import SQLTransformer, StringIndexer
+from pyspark.ml.feature import SQLTransformer, StringIndexer, UnivariateFeatureSelector
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -400,6 +400,15 @@ def anova_f_frame(frame: DataFrame, features: list[str] = FEATURES, label: str =
     return ranked.withColumn("selected", c("rank") <= k)
 
 
+def selector_stage(k: int = 30, features_col: str = "features", label_col: str = "label",
+                   output_col: str = "selected_features") -> UnivariateFeatureSelector:
+    """The same top-``k`` ANOVA F selection as a pipeline stage over an assembled vector,
+    for use inside a Spark ML ``Pipeline``."""
+    return UnivariateFeatureSelector(featuresCol=features_col, labelCol=label_col, outputCol=output_col,
+                                     selectionMode="numTopFeatures") \
+        .setFeatureType("continuous").setLabelType("categorical").setSelectionThreshold(k)
+
+
 def feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the model features by ANOVA F against the season label and keep the top 30."""
     return anova_f_frame(training_frame(spark, data_dir))

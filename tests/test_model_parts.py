@@ -191,3 +191,20 @@ def test_roc_auc_agrees_with_spark_evaluator(spark, sf0001):
     theirs = BinaryClassificationEvaluator(rawPredictionCol="risk_probability", labelCol="injured", numBins=0) \
         .evaluate(scores.select(F.col("risk_probability").cast("double"), F.col("injured").cast("double")))
     assert math.isclose(ours, theirs, abs_tol=1e-9)
+
+
+def test_selector_stage_picks_the_anova_top_k(spark):
+    """Made-up rows: three informative features of different strength and three noise ones."""
+    from pyspark.ml.feature import VectorAssembler
+    rng = np.random.default_rng(3)
+    n = 400
+    y = rng.integers(0, 2, size=n)
+    pdf = pd.DataFrame({"label": y, "a": y * 3.0 + rng.normal(size=n), "b": y * 1.0 + rng.normal(size=n),
+                        "c": y * 0.5 + rng.normal(size=n), "d": rng.normal(size=n), "e": rng.normal(size=n),
+                        "f": rng.normal(size=n)})
+    df = spark.createDataFrame(pdf)
+    names = ["a", "b", "c", "d", "e", "f"]
+    ours = {r["feature"] for r in FT.anova_f_frame(df, names, k=3).collect() if r["selected"]}
+    vec = VectorAssembler(inputCols=names, outputCol="features").transform(df)
+    model = FT.selector_stage(3).fit(vec)
+    assert {names[i] for i in model.selectedFeatures} == ours == {"a", "b", "c"}
