@@ -17,12 +17,9 @@ def components(links: DataFrame) -> DataFrame:
     """
     edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                    .distinct(), "edges")
-    seen = None
-    while True:
-        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == seen:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        seen = now
+    # Done when no node is both a member and a root, and every member has one root.
+    while edges.select("a").unionByName(edges.select(F.col("b").alias("a")).distinct()) \
+            .groupBy("a").count().where("count > 1").head(1):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
         edges = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b")) \
@@ -33,3 +30,4 @@ def components(links: DataFrame) -> DataFrame:
                                               .alias("a"), F.col("low").alias("b")).where("a <> b") \
             .unionByName(least.select("a", F.col("low").alias("b"))).distinct()
         edges = stored(edges, "edges")
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))

@@ -7,9 +7,9 @@ counted. The overlap of two sets is at most the sum over groups of the smaller c
 R-tree over the points uses the same bound for whole boxes, and only pairs that pass it
 are verified on the sets themselves.
 
-Groups of copies come first: equal sets are one node, and each node is verified against
-the one it shares most rare n-grams with. What this connects is not compared again, so
-that the work on a group grows with its size and not with its square.
+Groups of copies come first: equal sets are one node, and under each rare n-gram a set is
+first compared with the next one in size only. What this connects is not compared again,
+so that the work on a group grows with its size and not with its square.
 """
 
 from __future__ import annotations
@@ -132,29 +132,51 @@ class CountTree:
         return points[bound >= _needed(size, self.sizes[points], self.percent)]
 
 
-def _tree_join(percent: int):
-    def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def pairs(block: pd.DataFrame) -> Iterator[pd.DataFrame]:
-            if len(block) < 2 or block["root"].nunique() < 2:
-                return
-            counts = np.frombuffer(b"".join(block["counts"]), "<u4").reshape(-1, GROUPS).astype(np.int64)
-            tree = CountTree(block["n"].to_numpy(), counts, percent)
-            ids, roots = block["doc_id"].to_numpy()[tree.order], block["root"].to_numpy()[tree.order]
-            for at in range(len(block)):
-                found = tree.candidates(at)
-                found = found[roots[found] != roots[at]]
-                if len(found):
-                    yield pd.DataFrame({"a": np.maximum(ids[at], ids[found]), "b": np.minimum(ids[at], ids[found])})
+def _block_pairs(tokens: np.ndarray, ids: np.ndarray, roots: np.ndarray, sizes: np.ndarray, counts: np.ndarray,
+                 percent: int, neighbours: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs that may link among rows with equal tokens, sorted by token and set size.
+    With ``neighbours``, only of rows that follow one another."""
+    starts = np.flatnonzero(np.r_[True, tokens[1:] != tokens[:-1]])
+    lengths = np.diff(np.r_[starts, len(tokens)])
+    large = (lengths > LEAF) & (not neighbours)
+    for start, length in zip(starts[large], lengths[large]):
+        own = slice(start, start + length)
+        tree = CountTree(sizes[own], counts[own], percent)
+        for at in range(length):
+            found = tree.candidates(at) + start
+            found = found[roots[found] != roots[start + at]]
+            yield np.full(len(found), ids[start + at]), ids[found]
+    # A block that fits one leaf needs no tree: compare rows 1, 2, ... places apart, all blocks at once.
+    last = np.repeat(np.where(large, 0, starts + lengths), lengths)
+    for apart in range(1, 2 if neighbours else LEAF):
+        at = np.flatnonzero(np.arange(len(tokens)) + apart < last)
+        if not len(at):
+            break
+        at = at[(roots[at] != roots[at + apart]) & (100 * sizes[at] >= percent * sizes[at + apart])]
+        bound = np.minimum(counts[at], counts[at + apart]).sum(axis=1)
+        at = at[bound >= _needed(sizes[at], sizes[at + apart], percent)]
+        yield ids[at], ids[at + apart]
+
+
+def _tree_join(percent: int, neighbours: bool):
+    def pairs(rows: pd.DataFrame) -> pd.DataFrame:
+        counts = np.frombuffer(b"".join(rows["counts"]), "<u4").reshape(-1, GROUPS).astype(np.int32)
+        found = list(_block_pairs(*(rows[c].to_numpy() for c in ("token", "doc_id", "root", "n")),
+                                  counts, percent, neighbours))
+        one, two = (np.concatenate([f[i] for f in found] or [np.zeros(0, np.int64)]) for i in (0, 1))
+        return pd.DataFrame({"a": np.maximum(one, two), "b": np.minimum(one, two)}).drop_duplicates()
 
+    def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None
         for batch in batches:  # sorted by token: the last block of a batch may go on in the next
             batch = batch if rest is None else pd.concat([rest, batch])
-            last = batch["token"].to_numpy() == batch["token"].iloc[-1] if len(batch) else np.zeros(0, bool)
-            rest, whole = batch[last], batch[~last]
-            for _, block in whole.groupby("token", sort=False):
-                yield from pairs(block)
+            if len(batch):
+                last = batch["token"].to_numpy() == batch["token"].iloc[-1]
+                rest = batch[last]
+                if not last.all():
+                    yield pairs(batch[~last])
         if rest is not None:
-            yield from pairs(rest)
+            yield pairs(rest)
     return join
 
 
@@ -191,8 +213,8 @@ def link_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     # Documents under each rare n-gram in order of set size; a linked pair meets in one.
     by_size = Window.partitionBy("token").orderBy("n", "doc_id")
     near = nodes.select("doc_id", "n", F.explode("rare").alias("token")) \
-        .withColumns({"before": F.lag(F.struct("doc_id", "n")).over(by_size), "after": F.lead("doc_id").over(by_size)}) \
-        .where("before is not null or after is not null").drop("after")
+        .withColumns({"before": F.lag("doc_id").over(by_size), "after": F.lead("doc_id").over(by_size)}) \
+        .where("before is not null or after is not null").select("token", "doc_id")
     near = stored(near, "rare-tokens")
     involved = near.select("doc_id").distinct()
     if involved.count() <= MAX_BROADCAST_IDS:
@@ -205,24 +227,21 @@ def link_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
 
     sets = stored(docs.join(involved, "doc_id", "left_semi").mapInPandas(tokens, "doc_id long, tokens binary"), "tokens")
 
-    # Each node against the one before it under most of its rare n-grams.
-    best = near.where(f"100 * before.n >= {percent} * n and before.doc_id <> doc_id") \
-        .groupBy("doc_id", F.col("before.doc_id").alias("b")).count() \
-        .groupBy("doc_id").agg(F.max_by("b", F.struct("count", "b")).alias("b")).select(F.col("doc_id").alias("a"), "b")
-    links = stored(verified(best, sets, percent), "links")
-    roots = components(links)
+    def candidates(rows: DataFrame, neighbours: bool) -> DataFrame:
+        pairs = rows.join(nodes.select("doc_id", "n", "counts"), "doc_id") \
+            .repartition("token").sortWithinPartitions("token", "n", "doc_id") \
+            .mapInPandas(_tree_join(percent, neighbours), "a long, b long").distinct()
+        return stored(verified(pairs, sets, percent), "links")
 
+    links = candidates(near.select("token", "doc_id", F.col("doc_id").alias("root")), neighbours=True)
+    roots = components(links)
     # All pairs between different components that the counts allow.
     rooted = near.join(roots, near.doc_id == roots.node, "left") \
         .select("token", "doc_id", F.coalesce("root", "doc_id").alias("root"))
     open_tokens = rooted.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")) \
         .where("low < high").select("token")
-    rest = stored(rooted.join(open_tokens, "token", "left_semi"), "open-tokens")
-    pairs = rest.join(nodes.select("doc_id", "n", "counts"), "doc_id") \
-        .repartition("token").sortWithinPartitions("token") \
-        .mapInPandas(_tree_join(percent), "a long, b long").distinct()
-    more = stored(verified(pairs, sets, percent), "links")
-    roots = components(links.unionByName(more))
+    more = candidates(rooted.join(open_tokens, "token", "left_semi"), neighbours=False)
+    roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
 
     out = described.join(classes, ["n", "sum", "mix"], "left").join(roots, F.col("first") == roots.node, "left")
     return out.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("root", "first", "doc_id").alias("component_id"))
