@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squadlens.llm.tables import bound, crc32_of_id, load, text_of
@@ -164,20 +164,21 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.01, steps: int = 50
     return float(beta[0]), float(beta[1])
 
 
-def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """``doc_id`` and ``toxicity`` (0 to 1) of each row of ``docs``.
+def toxicity_of(text: Column, lexicon: Lexicon) -> Column:
+    """The probability that a text is toxic; missing and empty texts get that of a text
+    without any entry."""
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        odds = lexicon.slope * lexicon.rates(texts) + lexicon.intercept
+        return pd.Series(1 / (1 + np.exp(-odds)))
 
-    Missing and empty texts get the score of a text without any entry. Repeated rows are
-    scored each; other columns are not used.
-    """
-    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return score(text)
 
-    def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            odds = lexicon.slope * lexicon.rates(batch["text"]) + lexicon.intercept
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "toxicity": 1 / (1 + np.exp(-odds))})
 
-    return docs.select("doc_id", "text").mapInPandas(scored, f"doc_id {id_type}, toxicity double")
+def drop_toxic(docs: DataFrame, lexicon: Lexicon, limit: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` with a toxicity below ``limit``, all columns unchanged.
+    Repeated rows are judged each."""
+    return docs.where(toxicity_of(F.col("text"), lexicon) < limit)
 
 
 def held_out_toxicity(spark: SparkSession, folder: str) -> DataFrame:
@@ -185,6 +186,5 @@ def held_out_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs, labels = load(spark, folder, "documents"), load(spark, folder, "labels")
     held_out = F.pmod(crc32_of_id(), F.lit(5)) == 0
     lexicon = learn_lexicon(docs, labels.where(~held_out))
-    return score_toxicity(docs, lexicon).select(
-        "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
-        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity_of(F.col("text"), lexicon).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
