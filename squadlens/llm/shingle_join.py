@@ -8,7 +8,7 @@ R-tree over the points uses the same bound for whole boxes, and only pairs that
 are verified on the sets themselves.
 
 Groups of copies come first: equal sets are one node, and under each rare n-gram a set is
-first compared with the next one in size only. What this connects is not compared again,
+first compared with one other only. What this connects is not compared again,
 so that the work on a group grows with its size and not with its square.
 """
 
@@ -26,7 +26,8 @@ from squadlens.llm.tables import load, stored
 
 WORDS = 4
 PERCENT = 85
-GROUPS = 64
+GROUPS = 256
+FULL = 255                        # a group count of 255 stands for that many or more
 LEAF = 32
 COMMON_BITS = 18
 MAX_BROADCAST_IDS = 2_000_000
@@ -51,7 +52,14 @@ def shingles(text: str | None, words: int = WORDS) -> np.ndarray:
 
 
 def _group_counts(tokens: np.ndarray) -> np.ndarray:
-    return np.bincount((tokens & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS)
+    counts = np.bincount((tokens & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS)
+    return np.minimum(counts, FULL).astype(np.uint8)
+
+
+def _overlap_bound(one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """The most n-grams that sets, or boxes of sets, with these group counts can share."""
+    smaller = np.minimum(one, two)
+    return np.where((smaller == FULL).any(axis=1), np.iinfo(np.int64).max, smaller.sum(axis=1, dtype=np.int64))
 
 
 def token_frequencies(docs: DataFrame, words: int) -> np.ndarray:
@@ -94,7 +102,7 @@ def describe_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 prefix = n - -(-percent * n // 100) + 1 if n else 0
                 rows.append((doc_id, n, int(tokens.sum(dtype=np.uint64).astype(np.int64)),
                              int(np.bitwise_xor.reduce(mixed).astype(np.int64)) if n else 0,
-                             _group_counts(tokens).astype("<u4").tobytes(), tokens[order[:prefix]].astype(np.int64)))
+                             _group_counts(tokens).tobytes(), tokens[order[:prefix]].astype(np.int64)))
             yield pd.DataFrame(rows, columns=["doc_id", "n", "sum", "mix", "counts", "rare"])
 
     return docs.select("doc_id", "text").mapInPandas(
@@ -122,20 +130,20 @@ class CountTree:
         size, own = self.sizes[at], self.counts[at]
         boxes = np.arange(at // LEAF, len(self.starts))
         boxes = boxes[100 * size >= self.percent * self.least[boxes]]
-        bound = np.minimum(self.tops[boxes], own).sum(axis=1)
+        bound = _overlap_bound(self.tops[boxes], own)
         boxes = boxes[bound >= _needed(size, np.maximum(self.least[boxes], size), self.percent)]
         if not len(boxes):
             return boxes
         points = (self.starts[boxes][:, None] + np.arange(LEAF)).ravel()
         points = points[(points > at) & (points < len(self.sizes))]
-        bound = np.minimum(self.counts[points], own).sum(axis=1)
+        bound = _overlap_bound(self.counts[points], own)
         return points[bound >= _needed(size, self.sizes[points], self.percent)]
 
 
 def _block_pairs(tokens: np.ndarray, ids: np.ndarray, roots: np.ndarray, sizes: np.ndarray, counts: np.ndarray,
                  percent: int, neighbours: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs that may link among rows with equal tokens, sorted by token and set size.
-    With ``neighbours``, only of rows that follow one another."""
+    With ``neighbours``, only of rows that follow one another, in any order."""
     starts = np.flatnonzero(np.r_[True, tokens[1:] != tokens[:-1]])
     lengths = np.diff(np.r_[starts, len(tokens)])
     large = (lengths > LEAF) & (not neighbours)
@@ -152,15 +160,16 @@ def _block_pairs(tokens: np.ndarray, ids: np.ndarray, roots: np.ndarray, sizes:
         at = np.flatnonzero(np.arange(len(tokens)) + apart < last)
         if not len(at):
             break
-        at = at[(roots[at] != roots[at + apart]) & (100 * sizes[at] >= percent * sizes[at + apart])]
-        bound = np.minimum(counts[at], counts[at + apart]).sum(axis=1)
+        small, great = np.minimum(sizes[at], sizes[at + apart]), np.maximum(sizes[at], sizes[at + apart])
+        at = at[(roots[at] != roots[at + apart]) & (100 * small >= percent * great)]
+        bound = _overlap_bound(counts[at], counts[at + apart])
         at = at[bound >= _needed(sizes[at], sizes[at + apart], percent)]
         yield ids[at], ids[at + apart]
 
 
 def _tree_join(percent: int, neighbours: bool):
     def pairs(rows: pd.DataFrame) -> pd.DataFrame:
-        counts = np.frombuffer(b"".join(rows["counts"]), "<u4").reshape(-1, GROUPS).astype(np.int32)
+        counts = np.frombuffer(b"".join(rows["counts"]), np.uint8).reshape(-1, GROUPS)
         found = list(_block_pairs(*(rows[c].to_numpy() for c in ("token", "doc_id", "root", "n")),
                                   counts, percent, neighbours))
         one, two = (np.concatenate([f[i] for f in found] or [np.zeros(0, np.int64)]) for i in (0, 1))
@@ -228,20 +237,26 @@ def link_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     sets = stored(docs.join(involved, "doc_id", "left_semi").mapInPandas(tokens, "doc_id long, tokens binary"), "tokens")
 
     def candidates(rows: DataFrame, neighbours: bool) -> DataFrame:
+        # Neighbours under each n-gram are others, so that a few of them connect a whole group.
+        order = [F.xxhash64("token", "doc_id")] if neighbours else ["n", "doc_id"]
         pairs = rows.join(nodes.select("doc_id", "n", "counts"), "doc_id") \
-            .repartition("token").sortWithinPartitions("token", "n", "doc_id") \
+            .repartition("token").sortWithinPartitions("token", *order) \
             .mapInPandas(_tree_join(percent, neighbours), "a long, b long").distinct()
         return stored(verified(pairs, sets, percent), "links")
 
-    links = candidates(near.select("token", "doc_id", F.col("doc_id").alias("root")), neighbours=True)
-    roots = components(links)
-    # All pairs between different components that the counts allow.
-    rooted = near.join(roots, near.doc_id == roots.node, "left") \
-        .select("token", "doc_id", F.coalesce("root", "doc_id").alias("root"))
-    open_tokens = rooted.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")) \
-        .where("low < high").select("token")
-    more = candidates(rooted.join(open_tokens, "token", "left_semi"), neighbours=False)
-    roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
+    def unconnected(roots: DataFrame) -> DataFrame:
+        """Rows under n-grams that several components still share."""
+        rooted = near.join(roots, near.doc_id == roots.node, "left") \
+            .select("token", "doc_id", F.coalesce("root", "doc_id").alias("root"))
+        several = rooted.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")) \
+            .where("low < high").select("token")
+        return rooted.join(several, "token", "left_semi")
+
+    roots = components(candidates(near.select("token", "doc_id", F.col("doc_id").alias("root")), neighbours=True))
+    # Neighbours once more, as the first links leave large groups in a few parts; then all pairs.
+    for neighbours in (True, False):
+        more = candidates(unconnected(roots), neighbours)
+        roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
 
     out = described.join(classes, ["n", "sum", "mix"], "left").join(roots, F.col("first") == roots.node, "left")
     return out.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("root", "first", "doc_id").alias("component_id"))

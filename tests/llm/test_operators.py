@@ -107,7 +107,7 @@ def test_count_tree_keeps_every_pair_that_can_link():
     rng = np.random.default_rng(5)
     sets = [set(rng.integers(0, 300, rng.integers(1, 200)).tolist()) for _ in range(150)]
     sets += [s | {1000} for s in sets[:30]]
-    counts = np.array([np.bincount([x % shingle_join.GROUPS for x in s], minlength=shingle_join.GROUPS) for s in sets])
+    counts = np.array([np.bincount([x % shingle_join.GROUPS for x in s], minlength=shingle_join.GROUPS) for s in sets], np.uint8)
     tree = shingle_join.CountTree(np.array([len(s) for s in sets]), counts)
     found = {frozenset((int(tree.order[a]), int(tree.order[b]))) for a in range(len(sets)) for b in tree.candidates(a)}
     linked = {frozenset((a, b)) for a in range(len(sets)) for b in range(a)
