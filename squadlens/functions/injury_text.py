@@ -46,10 +46,11 @@ def parse_report_date(col: Column) -> Column:
 
 
 def parse_duration_days(col: Column) -> Column:
-    """'24 days' or '1 day' gives the number; other text gives NULL."""
+    """'24 days' or '1 day' gives the number; other text, and a number too large to store,
+    gives NULL."""
     text = F.trim(col)
     return F.when(text.rlike(r"^\d+ days?$"),
-                  F.regexp_extract(text, r"^(\d+)", 1).cast("int"))
+                  F.regexp_extract(text, r"^(\d+)", 1).try_cast("int"))
 
 
 def injury_category(text: Column) -> Column:

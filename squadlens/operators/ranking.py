@@ -201,7 +201,8 @@ def with_rank_desc(df: DataFrame, key: str, metric: str, rank_col: str, group_co
 
 
 def top_k_with_ties(df: DataFrame, metric: str, k: int) -> DataFrame:
-    """Rows whose ``metric`` is at least the k-th highest value (ties at the edge kept).
+    """Rows whose ``metric`` is at least the k-th highest value (ties at the edge kept);
+    rows without a value are left out.
 
     The k-th value comes from a distributed top-k (each task keeps k rows); only that
     one number reaches the driver, then the table is filtered by it.
@@ -210,8 +211,6 @@ def top_k_with_ties(df: DataFrame, metric: str, k: int) -> DataFrame:
     cut = top.agg(F.min(metric).alias("cut"), F.count(F.lit(1)).alias("n")).first()
     if cut is None or cut["n"] == 0:
         return df.filter(F.lit(False))
-    if cut["n"] < k:
-        return df
     return df.filter(F.col(metric) >= F.lit(cut["cut"]))
 
 

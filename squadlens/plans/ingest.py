@@ -131,8 +131,8 @@ def merge_transfers(raw: DataFrame, key: str = "player", order_by: str = "rk") -
 
 def conform_stats(merged: DataFrame, legacy_rounding: bool = False) -> DataFrame:
     """Rename to stored names, round each statistic to its stored scale (half-even) and
-    cast to the stored type; values that do not fit become NULL (``overflow_profile``
-    reports them). ``legacy_rounding`` rounds every decimal to a whole number."""
+    widen the type so that every season total fits. ``legacy_rounding`` rounds every
+    decimal to a whole number."""
     types = dict(T.PERFORMANCE_STATS)
     cols = []
     for stored, raw in IDENTITY_SOURCES:
@@ -142,7 +142,7 @@ def conform_stats(merged: DataFrame, legacy_rounding: bool = False) -> DataFrame
         typ = types[stored]
         if typ.startswith("decimal"):
             scale = 0 if legacy_rounding else int(typ.split(",")[1].rstrip(")"))
-            cols.append(F.bround(c(raw).cast("double"), scale).try_cast(typ).alias(stored))
+            cols.append(F.bround(c(raw).cast("double"), scale).try_cast(f"decimal(18,{scale})").alias(stored))
         else:
             cols.append(F.bround(c(raw).cast("double"), 0).try_cast(typ).alias(stored))
     cols += [F.lit(None).cast("decimal(6,2)").alias("pressures"),

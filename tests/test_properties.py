@@ -74,3 +74,15 @@ def test_repartitioning_changes_no_result(spark):
     ra = {r[key]: tuple(r) for r in a.collect()}
     rb = {r[key]: tuple(r) for r in b.select(*a.columns).collect()}
     assert ra == rb
+
+
+def test_summary_refresh_twice_differs_only_in_updated_at(spark, sf0001):
+    one, two = (I.refresh_injury_summary(spark, sf0001).drop("updated_at") for _ in range(2))
+    assert one.exceptAll(two).isEmpty() and two.exceptAll(one).isEmpty() and not one.isEmpty()
+
+
+def test_season_totals_are_never_lost(spark, sf001):
+    raw = T.load(spark, sf001, T.STAT_EXTRACT).dropDuplicates(["rk"])
+    want = raw.selectExpr("sum(cartotdist) s").first()["s"]
+    got = G.ingest_season_stats(spark, sf001).selectExpr("sum(total_carry_distance) s", "max(total_carry_distance) m").first()
+    assert got["m"] > 9999 and abs(float(got["s"]) - want) <= 1
