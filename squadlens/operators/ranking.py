@@ -3,13 +3,12 @@
 A native ``Window.partitionBy(g).orderBy(v)`` sorts every row of a group inside one
 task. Positions are few and one may hold a third of all rows; a global window has a
 single group. Here the same exact numbers come from a plan whose every step is spread
-over many tasks:
+over many tasks, and which is the same for every size of input:
 
-1. count rows per ``(group, value)``                      - hash shuffle on the value;
-2. cut each group's distinct values into buckets at approximate quantiles;
-3. running sums inside each ``(group, bucket)``           - many small sorted partitions;
-4. bucket totals -> per-bucket offsets (groups x buckets rows, tiny);
-5. ``rows below v = bucket offset + running sum before v`` and join back.
+1. count rows per ``(group, value)``;
+2. sort these counts into ranges of about equal size, over all groups at once;
+3. running sums inside each range, and one total for each range and group;
+4. ``rows below v = totals of earlier ranges + running sum before v``.
 
 Ties share a value; NULL values sort last (ascending) and tie with each other.
 """
@@ -18,37 +17,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
-# Inputs up to this estimated size (sum of the scanned files) are ranked with native
-# windows: one task can sort them comfortably. Larger inputs use the bucketed plan.
-NATIVE_MAX_BYTES = 256 * 1024 * 1024
-
-
-def estimated_input_bytes(df: DataFrame) -> int:
-    """Sum of the optimizer's size estimates of the plan's leaves (the scanned files).
-
-    An upper bound on the rows that reach a window; it needs no pass over the data.
-    """
-    try:
-        leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
-        total = 0
-        for i in range(leaves.size()):
-            total += int(str(leaves.apply(i).stats().sizeInBytes()))
-        return total
-    except AttributeError:
-        # No access to the optimizer (a remote session): assume the input is large.
-        return NATIVE_MAX_BYTES + 1
-
-
-def use_native(df: DataFrame, strategy: str) -> bool:
-    if strategy == "native":
-        return True
-    if strategy == "distributed":
-        return False
-    return estimated_input_bytes(df) <= NATIVE_MAX_BYTES
+from squadlens.session import stored
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "inner") -> DataFrame:
@@ -66,189 +38,110 @@ def join_null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str], how:
     return left.join(renamed, cond, how).drop(*[f"__r_{col}" for col in cols])
 
 
-def resolve_buckets(df: DataFrame, buckets: int | None) -> int:
-    """Bucket count: as given, else at least the session's shuffle partitions, so the
-    running-count work spreads over as many tasks as the cluster is sized for."""
-    if buckets:
-        return buckets
-    try:
-        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    except (TypeError, ValueError):
-        partitions = 0
-    return max(DEFAULT_BUCKETS, partitions)
-
-
-def _bucket_cuts(value: Column, buckets: int) -> Column:
-    """Approximate quantile cut points of ``value``, used only to balance work."""
-    return F.percentile_approx(value, [i / buckets for i in range(1, buckets)], max(10000, 20 * buckets))
-
-
-def _cumulate(data: DataFrame, gcols: list[str], value_col: str, sum_cols: Sequence[str],
-              cuts_col: str) -> DataFrame:
-    """Running sums of ``sum_cols`` over values strictly below, per group, using the
-    bucket cut points in ``cuts_col``. NULL values get NULL sums."""
-    v = F.col(value_col)
-    data = data.withColumn("__rk_b", F.when(v.isNull(), F.lit(-1)).otherwise(
-        F.size(F.filter(F.col(cuts_col), lambda x: x < v)))).drop(cuts_col)
-    within = Window.partitionBy(*gcols, "__rk_b").orderBy(value_col).rowsBetween(
-        Window.unboundedPreceding, -1)
-    data = data.select("*", *[F.coalesce(F.sum(s).over(within), F.lit(0)).alias(f"__rk_in_{s}")
-                              for s in sum_cols])
-    totals = data.filter(F.col("__rk_b") >= 0).groupBy(*gcols, "__rk_b").agg(
-        *[F.sum(s).alias(f"__rk_bt_{s}") for s in sum_cols])
-    before = Window.partitionBy(*gcols).orderBy("__rk_b").rowsBetween(Window.unboundedPreceding, -1)
+def _cumulated(counts: DataFrame, group_cols: Sequence[str], value_col: str, sum_cols: Sequence[str]) -> DataFrame:
+    """For one row per ``(group, value)``, add for every ``s`` in ``sum_cols``: ``s_below``
+    (its sum over smaller values; NULL for a NULL value), ``s_valued`` (over all non-NULL
+    values of the group) and ``s_all`` (over the whole group)."""
+    keys, v = [*group_cols, "__range"], F.col(value_col)
+    # The number of a range must not change between the two uses below, so it is written.
+    ranged = stored(counts.repartitionByRange(*group_cols, value_col)
+                    .withColumn("__range", F.spark_partition_id()), "ranked-values")
+    valued = {s: F.when(v.isNotNull(), F.col(s)) for s in sum_cols}
+    totals = ranged.groupBy(*keys).agg(*[F.sum(s).alias(f"__all_{s}") for s in sum_cols],
+                                       *[F.sum(valued[s]).alias(f"__valued_{s}") for s in sum_cols])
+    group = Window.partitionBy(*group_cols)
+    before = group.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        *gcols, "__rk_b",
-        *[F.coalesce(F.sum(f"__rk_bt_{s}").over(before), F.lit(0)).alias(f"__rk_off_{s}") for s in sum_cols])
-    data = join_null_safe(data, offsets, gcols + ["__rk_b"], "left")
-    return data.select(
-        *[c for c in data.columns if not c.startswith("__rk_")],
-        *[F.when(v.isNotNull(), F.col(f"__rk_off_{s}") + F.col(f"__rk_in_{s}")).alias(f"{s}_below")
-          for s in sum_cols])
+        *keys, *[F.coalesce(F.sum(f"__valued_{s}").over(before), F.lit(0)).alias(f"__before_{s}") for s in sum_cols],
+        *[F.coalesce(F.sum(f"__{kind}_{s}").over(group), F.lit(0)).alias(f"{s}_{kind}")
+          for s in sum_cols for kind in ("valued", "all")])
+    inside = Window.partitionBy(*keys).orderBy(value_col).rowsBetween(Window.unboundedPreceding, -1)
+    running = ranged.select("*", *[F.coalesce(F.sum(valued[s]).over(inside), F.lit(0)).alias(f"__inside_{s}")
+                                   for s in sum_cols])
+    return join_null_safe(running, offsets, keys).select(
+        *counts.columns,
+        *[F.when(v.isNotNull(), F.col(f"__before_{s}") + F.col(f"__inside_{s}")).alias(f"{s}_below") for s in sum_cols],
+        *[f"{s}_{kind}" for s in sum_cols for kind in ("valued", "all")])
 
 
 def value_counts_below(counts: DataFrame, group_cols: Sequence[str], value_col: str,
-                       sum_cols: Sequence[str], buckets: int | None = None, strategy: str = "auto") -> DataFrame:
+                       sum_cols: Sequence[str]) -> DataFrame:
     """For a table with one row per ``(group, value)``, add ``<s>_below`` for every ``s``
     in ``sum_cols``: the sum of ``s`` over the group's rows whose value is strictly
     smaller (NULL for a NULL value). Exact; no step sorts a whole group in one task.
     """
-    group_cols = list(group_cols)
-    if use_native(counts, strategy):
-        w = Window.partitionBy(*group_cols).orderBy(value_col).rowsBetween(Window.unboundedPreceding, -1)
-        v = F.col(value_col)
-        return counts.withColumns({f"{s}_below": F.when(v.isNotNull(), F.coalesce(F.sum(s).over(w), F.lit(0)))
-                                   for s in sum_cols})
-    buckets = resolve_buckets(counts, buckets)
-    gcols = group_cols or ["__rk_g"]
-    data = counts if group_cols else counts.withColumn("__rk_g", F.lit(0))
-    cuts = data.groupBy(*gcols).agg(_bucket_cuts(F.col(value_col), buckets).alias("__rk_cuts"))
-    data = join_null_safe(data, cuts, gcols)
-    out = _cumulate(data, gcols, value_col, sum_cols, "__rk_cuts")
-    return out if group_cols else out.drop("__rk_g")
-
-
-def value_ranks(long_df: DataFrame, group_cols: Sequence[str], value_col: str = "value",
-                buckets: int | None = None) -> DataFrame:
-    """One row per ``(group, distinct value)`` of ``long_df`` (NULL included) with
-    ``below`` (rows strictly below, NULL last), ``ties`` (rows equal), ``n`` (group rows)
-    and ``n_valued`` (non-NULL group rows).
+    return _cumulated(counts, group_cols, value_col, sum_cols) \
+        .select(*counts.columns, *[f"{s}_below" for s in sum_cols])
 
-    Group sizes and the bucket cut points come from one aggregation over the distinct
-    values, joined back once.
-    """
-    group_cols = list(group_cols)
-    buckets = resolve_buckets(long_df, buckets)
-    gcols = group_cols or ["__rk_g"]
-    data = long_df if group_cols else long_df.withColumn("__rk_g", F.lit(0))
-    counts = data.groupBy(*gcols, value_col).agg(F.count(F.lit(1)).alias("ties"))
-    stats = counts.groupBy(*gcols).agg(
-        F.sum("ties").alias("n"),
-        F.sum(F.when(F.col(value_col).isNotNull(), F.col("ties")).otherwise(0)).alias("n_valued"),
-        _bucket_cuts(F.col(value_col), buckets).alias("__rk_cuts"))
-    ranked = _cumulate(join_null_safe(counts, stats, gcols), gcols, value_col, ["ties"], "__rk_cuts")
-    ranked = ranked.withColumn("below", F.coalesce(F.col("ties_below"), F.col("n_valued"))).drop("ties_below")
-    return ranked if group_cols else ranked.drop("__rk_g")
+
+def value_ranks(rows: DataFrame, group_cols: Sequence[str], value_col: str = "value") -> DataFrame:
+    """One row per ``(group, distinct value)`` of ``rows`` (NULL included) with
+    ``below`` (rows strictly below, NULL last), ``ties`` (rows equal), ``n`` (group rows)
+    and ``n_valued`` (non-NULL group rows)."""
+    counts = rows.groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("ties"))
+    return _cumulated(counts, group_cols, value_col, ["ties"]).select(
+        *group_cols, value_col, "ties", F.col("ties_all").alias("n"), F.col("ties_valued").alias("n_valued"),
+        F.coalesce("ties_below", "ties_valued").alias("below"))
 
 
 def with_percent_ranks(df: DataFrame, key: str, metrics: Sequence[str], group_cols: Sequence[str] = (),
-                       suffix: str = "_pct", buckets: int | None = None, strategy: str = "auto") -> DataFrame:
+                       suffix: str = "_pct") -> DataFrame:
     """Add ``<metric><suffix>`` = percent rank within ``group_cols``, ascending, NULLs last:
     (rows strictly below) / (group rows - 1), 0 for a one-row group.
 
     All metrics share one pass: rows are unpivoted to ``(key, group, metric, value)``,
     ranked per distinct value, and pivoted back by conditional aggregation on ``key``.
-    ``key`` must be unique in ``df``.
+    ``key`` must be unique in ``df`` and never NULL.
     """
-    group_cols = list(group_cols)
-    metrics = list(metrics)
-    if use_native(df, strategy):
-        cols = {}
-        for m in metrics:
-            w = Window.partitionBy(*group_cols).orderBy(F.col(m).cast("double").asc_nulls_last())
-            cols[f"{m}{suffix}"] = F.percent_rank().over(w)
-        return df.withColumns(cols)
+    df = stored(df, "rows-to-rank")
     narrow = df.select(key, *group_cols, *[F.col(m).cast("double").alias(m) for m in metrics])
-    long = narrow.unpivot([key, *group_cols], metrics, "__metric", "__value")
-    ranks = value_ranks(long.drop(key), group_cols + ["__metric"], "__value", buckets)
-    ranks = ranks.select(*group_cols, "__metric", "__value",
-                         F.when(F.col("n") <= 1, F.lit(0.0))
-                         .otherwise(F.col("below") / (F.col("n") - 1)).alias("__pct"))
-    joined = join_null_safe(long, ranks, group_cols + ["__metric", "__value"])
-    wide = joined.groupBy(key).agg(
+    long = narrow.unpivot([key, *group_cols], list(metrics), "__metric", "__value")
+    value = [*group_cols, "__metric", "__value"]
+    ranks = value_ranks(long.drop(key), value[:-1], "__value").select(
+        *value, F.when(F.col("n") <= 1, F.lit(0.0)).otherwise(F.col("below") / (F.col("n") - 1)).alias("__pct"))
+    wide = join_null_safe(long, ranks, value).groupBy(key).agg(
         *[F.max(F.when(F.col("__metric") == m, F.col("__pct"))).alias(f"{m}{suffix}") for m in metrics])
-    return join_null_safe(df, wide, [key])
+    return df.join(wide, key).select(*df.columns, *[f"{m}{suffix}" for m in metrics])
 
 
-def with_rank_desc(df: DataFrame, key: str, metric: str, rank_col: str, group_cols: Sequence[str] = (),
-                   buckets: int | None = None, strategy: str = "auto") -> DataFrame:
-    """Add ``rank_col`` = 1 + rows of the same group with a strictly higher ``metric``
-    (SQL ``RANK()`` descending with NULLs first is *not* used: NULL metrics rank after
-    every valued row and tie with each other).
-    """
-    group_cols = list(group_cols)
-    if use_native(df, strategy):
-        w = Window.partitionBy(*group_cols).orderBy(F.col(metric).cast("double").desc_nulls_last())
-        return df.withColumn(rank_col, F.rank().over(w).cast("int"))
-    narrow = df.select(key, *group_cols, F.col(metric).cast("double").alias("__value"))
-    ranks = value_ranks(narrow.drop(key), group_cols, "__value", buckets)
-    ranks = ranks.select(
-        *group_cols, "__value",
-        F.when(F.col("__value").isNull(), F.col("n_valued") + 1)
-        .otherwise(F.col("n_valued") - F.col("below") - F.col("ties") + 1).cast("int").alias(rank_col))
-    ranked = join_null_safe(narrow, ranks, group_cols + ["__value"]).select(key, rank_col)
-    return join_null_safe(df, ranked, [key])
-
-
-def top_k_with_ties(df: DataFrame, metric: str, k: int) -> DataFrame:
+def with_rank_desc(df: DataFrame, metric: str, rank_col: str, group_cols: Sequence[str] = ()) -> DataFrame:
+    """Add ``rank_col`` = 1 + rows of the same group with a strictly higher ``metric``.
+    Rows without a value rank after every valued row and tie with each other."""
+    df = stored(df.withColumn("__value", F.col(metric).cast("double")), "rows-to-rank")
+    value = [*group_cols, "__value"]
+    rank = F.when(F.col("__value").isNull(), F.col("n_valued") + 1) \
+        .otherwise(F.col("n_valued") - F.col("below") - F.col("ties") + 1)
+    ranks = value_ranks(df.select(*value), group_cols, "__value").select(*value, rank.cast("int").alias(rank_col))
+    return join_null_safe(df, ranks, value).drop("__value")
+
+
+def top_k_with_ties(df: DataFrame, metric: str, k: int, rank_col: str = "__rank") -> DataFrame:
     """Rows whose ``metric`` is at least the k-th highest value (ties at the edge kept);
-    rows without a value are left out.
+    rows without a value are left out. A ``rank_col`` that is named is kept.
 
-    The k-th value comes from a distributed top-k (each task keeps k rows); only that
-    one number reaches the driver, then the table is filtered by it.
+    Spark limits each task to its own k best rows (and ties) before the one ordered
+    window sees them, so the window's input does not grow with the table.
     """
-    top = df.select(metric).filter(F.col(metric).isNotNull()).orderBy(F.col(metric).desc()).limit(k)
-    cut = top.agg(F.min(metric).alias("cut"), F.count(F.lit(1)).alias("n")).first()
-    if cut is None or cut["n"] == 0:
-        return df.filter(F.lit(False))
-    return df.filter(F.col(metric) >= F.lit(cut["cut"]))
+    best = df.filter(F.col(metric).isNotNull()) \
+        .withColumn(rank_col, F.rank().over(Window.orderBy(F.desc(metric)))).filter(F.col(rank_col) <= k)
+    return best.drop("__rank")
 
 
-def exact_quantiles(long_df: DataFrame, group_cols: Sequence[str], value_col: str,
-                    probs: Sequence[float], names: Sequence[str],
-                    buckets: int | None = None, strategy: str = "auto") -> DataFrame:
+def exact_quantiles(rows: DataFrame, group_cols: Sequence[str], value_col: str,
+                    probs: Sequence[float], names: Sequence[str]) -> DataFrame:
     """Linearly interpolated quantiles (like SQL ``percentile_cont``) of non-NULL
     ``value_col`` per group, one column per name. Distributed: only the two order
     statistics around each requested position are located, from cumulative counts.
     """
-    group_cols = list(group_cols)
-    valued = long_df.filter(F.col(value_col).isNotNull())
-    if use_native(long_df, strategy):
-        q = F.percentile(F.col(value_col), [float(p) for p in probs])
-        agg = valued.groupBy(*group_cols).agg(q.alias("__q")) if group_cols else valued.agg(q.alias("__q"))
-        return agg.select(*group_cols, *[F.col("__q")[i].alias(n) for i, n in enumerate(names)])
-    ranks = value_ranks(valued, group_cols, value_col, buckets)
-    spec = F.array(*[F.struct(F.lit(float(p)).alias("p"), F.lit(n).alias("name"))
-                     for p, n in zip(probs, names)])
-    exploded = ranks.withColumn("__q", F.explode(spec))
-    pos = F.col("__q.p") * (F.col("n") - 1)
-    exploded = exploded.withColumn("__pos", pos) \
-        .withColumn("__lo", F.floor("__pos")).withColumn("__hi", F.ceil("__pos"))
-    start, stop = F.col("below"), F.col("below") + F.col("ties")
-    hits = exploded.filter(((F.col("__lo") >= start) & (F.col("__lo") < stop))
-                           | ((F.col("__hi") >= start) & (F.col("__hi") < stop)))
-    per_q = hits.groupBy(*group_cols, F.col("__q.name").alias("__name")).agg(
-        F.max(F.when((F.col("__lo") >= start) & (F.col("__lo") < stop), F.col(value_col))).alias("__vlo"),
-        F.max(F.when((F.col("__hi") >= start) & (F.col("__hi") < stop), F.col(value_col))).alias("__vhi"),
-        F.max(F.col("__pos") - F.col("__lo")).alias("__frac"))
-    per_q = per_q.withColumn(
-        "__v", F.col("__vlo") + (F.col("__vhi") - F.col("__vlo")) * F.col("__frac"))
-    gcols = group_cols or []
-    wide = per_q.groupBy(*gcols).agg(
-        *[F.max(F.when(F.col("__name") == n, F.col("__v"))).alias(n) for n in names]) if gcols else \
-        per_q.agg(*[F.max(F.when(F.col("__name") == n, F.col("__v"))).alias(n) for n in names])
-    return wide
-
-
-def percent_rank_expr(below: Column, n: Column) -> Column:
-    return F.when(n <= 1, F.lit(0.0)).otherwise(below / (n - 1))
+    ranks = value_ranks(rows.filter(F.col(value_col).isNotNull()), group_cols, value_col)
+
+    def at(place: F.Column) -> F.Column:
+        """The value in a place of the sorted group, counted from 0."""
+        return F.max(F.when((F.col("below") <= place) & (place < F.col("below") + F.col("ties")), F.col(value_col)))
+
+    quantiles = []
+    for p, name in zip(probs, names):
+        place = F.lit(float(p)) * (F.col("n") - 1)
+        low, high = at(F.floor(place)), at(F.ceil(place))
+        quantiles.append((low + (high - low) * F.max(place - F.floor(place))).alias(name))
+    return ranks.groupBy(*group_cols).agg(*quantiles)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as TY
 
 from squadlens.functions.scoring import c
-from squadlens.operators.ranking import exact_quantiles, use_native
+from squadlens.operators.ranking import exact_quantiles
 from squadlens.operators.scalars import with_scalars
 from squadlens.plans.ingest import STAT_SOURCES, ingest_season_stats_frame
 from squadlens.sources import tables as T
@@ -224,16 +224,15 @@ def _profile_columns(df: DataFrame) -> list[tuple[str, F.Column]]:
     return cols
 
 
-def table_profile_frame(tables: dict[str, DataFrame], strategy: str = "auto") -> DataFrame:
+def table_profile_frame(tables: dict[str, DataFrame]) -> DataFrame:
     """Per table and numeric or date column: rows, non-null count, mean, sample
     deviation, minimum, exact interpolated quartiles and maximum (dates as days since
     1970-01-01).
 
     Columns are unpivoted to (column, value) inside the scan stage and reduced by one
     grouped aggregation, which combines map-side to one row per column and task.
-    Quartiles are exact: a per-column ``percentile`` for inputs of a checked small
-    size, otherwise the distributed cumulative-count plan, so no column's values
-    gather in one task.
+    Quartiles are exact and come from cumulative counts, so no column's values gather
+    in one task.
     """
     out = None
     for name, df in tables.items():
@@ -243,14 +242,8 @@ def table_profile_frame(tables: dict[str, DataFrame], strategy: str = "auto") ->
         moments = [F.count(F.lit(1)).alias("rows"), F.count("value").alias("non_null"),
                    F.avg("value").alias("mean"), F.stddev_samp("value").alias("stddev"),
                    F.min("value").alias("min"), F.max("value").alias("max")]
-        if use_native(df, strategy):
-            q = F.percentile(c("value"), [0.25, 0.5, 0.75])
-            stats = long.groupBy("column_name").agg(*moments, q.alias("__q")).select(
-                "*", c("__q")[0].alias("q1"), c("__q")[1].alias("median"), c("__q")[2].alias("q3"))
-        else:
-            quart = exact_quantiles(long, ["column_name"], "value", [0.25, 0.5, 0.75], ["q1", "median", "q3"],
-                                    strategy="distributed")
-            stats = long.groupBy("column_name").agg(*moments).join(quart, "column_name", "left")
+        quart = exact_quantiles(long, ["column_name"], "value", [0.25, 0.5, 0.75], ["q1", "median", "q3"])
+        stats = long.groupBy("column_name").agg(*moments).join(quart, "column_name", "left")
         part = stats.select(F.lit(name).alias("table_name"), "column_name", "rows", "non_null", "mean", "stddev",
                             "min", "q1", "median", "q3", "max")
         out = part if out is None else out.unionByName(part)
