@@ -14,6 +14,8 @@ change with the partitioning.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, StringIndexer, UnivariateFeatureSelector
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -26,7 +28,7 @@ from squadlens.functions import scoring as S
 from squadlens.functions.injury_text import normalize_season
 from squadlens.functions.scoring import c, d, per
 from squadlens.operators.scalars import with_scalars
-from squadlens.session import checkpoint_root
+from squadlens.session import stored
 from squadlens.sources import tables as T
 
 AS_OF = "2024-06-30"
@@ -152,7 +154,7 @@ def context_frames(ps: DataFrame) -> dict[str, DataFrame]:
     One pass over the rows (combined map-side) yields the team rows (deviation of
     minutes, mean fouls), the position rows (mean minutes) and the global row (mean and
     deviation of minutes, tackles and fouls); the three views read that one small,
-    checkpointed result. NULL teams and positions form no group, as in a grouped transform that
+    stored result. NULL teams and positions form no group, as in a grouped transform that
     drops NULL keys.
     """
     cols = ["minutes_played", "fouls_committed", "tackles"]
@@ -164,10 +166,9 @@ def context_frames(ps: DataFrame) -> dict[str, DataFrame]:
         F.avg("minutes_played").alias("position_avg_minutes"),
         *[agg for col in ZSCORE_COLUMNS for agg in (
             F.avg(col).alias(f"mean_{col}"), F.stddev_samp(col).alias(f"sd_{col}"))])
-    # The aggregate is tiny and read by three views; computing it once and keeping it
-    # in the shared checkpoint folder avoids a pass over the rows per view.
-    checkpoint_root(ps.sparkSession)
-    g = g.checkpoint(eager=True)
+    # Stored once for the three views. From the size of the file Spark knows that player
+    # rows need no shuffle on team or position, which would put a whole group in one task.
+    g = stored(g, "feature-context")
     return {
         "teams": g.filter((c("__gid") == 1) & c("team").isNotNull())
         .select("team", "team_minutes_sd", "team_avg_fouls"),
@@ -276,7 +277,7 @@ def with_position_codes(x: DataFrame, vocabulary_rows: DataFrame, output_col: st
                         ) -> DataFrame:
     """Join the codes learned from ``vocabulary_rows``; NULL and unseen positions get -1."""
     codes = position_codes(vocabulary_rows, output_col)
-    return x.join(F.broadcast(codes), "position", "left") \
+    return x.join(codes, "position", "left") \
         .withColumn(output_col, F.coalesce(c(output_col), F.lit(-1)))
 
 
@@ -301,8 +302,8 @@ def season_labels(events: DataFrame, season: str = LABEL_SEASON) -> DataFrame:
 
 
 def feature_frame(ps: DataFrame, history: DataFrame | None = None,
-                  position_encoder: PipelineModel | None = None) -> DataFrame:
-    """The 162 features for every row of ``ps`` (identity columns kept).
+                  position_encoder: PipelineModel | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """The 162 features for every row of ``ps`` (identity columns and those in ``keep`` kept).
 
     Team, position and z-score context is computed over the given rows, in one
     aggregation that also supplies the position vocabulary.
@@ -314,7 +315,7 @@ def feature_frame(ps: DataFrame, history: DataFrame | None = None,
         x = position_encoder.transform(x)
     else:
         x = with_position_codes(x, context["positions"])
-    return x.select(*ID_COLUMNS, *[_dbl(c(f)).alias(f) for f in FEATURES])
+    return x.select(*ID_COLUMNS, *keep, *[_dbl(c(f)).alias(f) for f in FEATURES])
 
 
 def eligible_rows(spark: SparkSession, data_dir: str, min_minutes: int = MIN_MINUTES) -> DataFrame:
@@ -546,9 +547,16 @@ def label_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Minutes-weighted columns and the ratios rebuilt from merged totals (zero
 # denominators read as 1): name -> (numerator, denominator, scale).
-WEIGHTED_FEATURES = ["label", "injury_prone_score", "fatigue_score"]
+WEIGHTED_FEATURES = ["label", "injury_prone_score", "fatigue_score", "percentage_of_dribblers_tackled"]
 MERGED_RATIOS = {
     "pass_completion_percentage": ("passes_completed", "passes_attempted", 100.0),
+    "short_pass_completion_percentage": ("short_passes_completed", "short_passes_attempted", 100.0),
+    "medium_pass_completion_percentage": ("medium_passes_completed", "medium_passes_attempted", 100.0),
+    "long_pass_completion_percentage": ("long_passes_completed", "long_passes_attempted", 100.0),
+    "percentage_of_take_on_success": ("number_defenders_taken_on_successfully",
+                                      "number_attempts_take_on_defender", 100.0),
+    "percentage_tackled_by_defender_during_take_on": ("number_times_tackled_by_defender_during_take_on",
+                                                      "number_attempts_take_on_defender", 100.0),
     "shots_on_target_percentage": ("shots_on_target", "shots", 100.0),
     "goals_per_shot": ("goals", "shots", 1.0),
     "goals_per_shot_on_target": ("goals", "shots_on_target", 1.0),
@@ -597,5 +605,11 @@ def merge_feature_rows_frame(frame: DataFrame, key: str = "player_name", order_b
 
 
 def merge_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled feature rows merged by player name."""
-    return merge_feature_rows_frame(training_frame(spark, data_dir))
+    """Labelled feature rows, one for each player name.
+
+    The statistics are merged first and the features derived from the merged totals, so
+    that flags, scores and z-scores mean the same as for a player with one row.
+    """
+    rows = eligible_rows(spark, data_dir).join(season_labels(T.load(spark, data_dir, T.EVENTS)), "player_id", "left")
+    merged = merge_feature_rows_frame(rows.withColumn("label", F.coalesce(c("label"), F.lit(0))))
+    return feature_frame(merged, keep=["label", "rows_merged"])

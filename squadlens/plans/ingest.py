@@ -18,7 +18,7 @@ from squadlens.functions.injury_text import (injury_category, normalize_season,
                                              parse_report_date, season_of_date, severity, title_name_key)
 from squadlens.functions.scoring import c
 from squadlens.operators.scalars import with_scalars
-from squadlens.session import scratch_path
+from squadlens.session import scratch_path, stored
 from squadlens.sources import tables as T
 from squadlens.sources.files import stack_extracts, write_partitioned
 
@@ -247,13 +247,14 @@ def match_rate_frame(parsed: DataFrame, players: DataFrame) -> DataFrame:
     totals = totals.withColumn("match_rate", F.coalesce(F.try_divide(c("matched").cast("double"),
                                                                      c("total").cast("double")), F.lit(0.0)))
     unmatched = flagged.filter(c("__hit").isNull()).select(c("name_key").alias("unmatched_name")).distinct()
-    return F.broadcast(totals).join(unmatched, how="left").select("total", "matched", "match_rate",
-                                                                   "unmatched_name")
+    # When every report matches, the totals alone make one row.
+    complete = totals.filter(c("matched") == c("total")).withColumn("unmatched_name", F.lit(None).cast("string"))
+    return with_scalars(unmatched, totals).select(*complete.columns).unionByName(complete)
 
 
 def injury_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many parsed reports of the season match a known player; the names that do not."""
-    parsed = parse_reports(stack_extracts([T.load(spark, data_dir, T.INJURY_REPORTS)]))
+    parsed = stored(parse_reports(stack_extracts([T.load(spark, data_dir, T.INJURY_REPORTS)])), "parsed-reports")
     return match_rate_frame(parsed, T.load(spark, data_dir, T.PLAYERS))
 
 
@@ -267,7 +268,7 @@ def ingest_injury_reports(spark: SparkSession, data_dir: str, out_dir: str | Non
     """
     reports = stack_extracts([T.load(spark, data_dir, T.INJURY_REPORTS)])
     players = T.load(spark, data_dir, T.PLAYERS)
-    parsed = parse_reports(reports, season)
+    parsed = stored(parse_reports(reports, season), "parsed-reports")
     base = (out_dir or scratch_path(spark, "injury_ingest")).rstrip("/")
     match_rate_frame(parsed, players).write.mode("overwrite").json(f"{base}/match_rate")
     events = match_reports(parsed, players)
@@ -298,13 +299,9 @@ def injury_integration_report_frame(parsed: DataFrame, players: DataFrame, event
 
 def injury_integration_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One nested report of an injury load, also written as a JSON document."""
-    parsed = parse_reports(stack_extracts([T.load(spark, data_dir, T.INJURY_REPORTS)]))
+    parsed = stored(parse_reports(stack_extracts([T.load(spark, data_dir, T.INJURY_REPORTS)])), "parsed-reports")
     report = injury_integration_report_frame(parsed, T.load(spark, data_dir, T.PLAYERS),
                                              T.load(spark, data_dir, T.EVENTS), T.load(spark, data_dir, T.SUMMARY))
     base = (out_dir or scratch_path(spark, "integration_report")).rstrip("/")
     report.coalesce(1).write.mode("overwrite").json(base)
     return spark.read.schema(report.schema).json(base)
-
-
-
-

@@ -21,6 +21,7 @@ and the id check keeps its already-written events from being added twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as TY
 from pyspark.sql.streaming import StreamingQuery
 
@@ -55,9 +56,10 @@ def append_new_events(batch: DataFrame, players: DataFrame, events_path: str,
     spark = batch.sparkSession
     reports = batch.dropDuplicates(REPORT_COLUMNS)
     events = match_reports(parse_reports(reports, season), players).select(*EVENT_COLUMNS)
-    if _path_exists(spark, f"{events_path}/_SUCCESS"):
-        stored = read_events(spark, events_path).select("injury_id")
-        events = events.join(stored, "injury_id", "left_anti")
+    if _path_exists(spark, events_path):
+        # Events of a batch all fall in one season, which is one partition of the table.
+        known = read_events(spark, events_path).filter(F.col("season") == season).select("injury_id")
+        events = events.join(known, "injury_id", "left_anti")
     events.write.mode("append").partitionBy("season").parquet(events_path)
 
 

@@ -208,3 +208,16 @@ def test_selector_stage_picks_the_anova_top_k(spark):
     vec = VectorAssembler(inputCols=names, outputCol="features").transform(df)
     model = FT.selector_stage(3).fit(vec)
     assert {names[i] for i in model.selectedFeatures} == ours == {"a", "b", "c"}
+
+
+def test_merged_rows_have_features_of_one_player(spark, sf001):
+    merged = FT.merge_feature_rows(spark, sf001).filter("rows_merged > 1").toPandas()
+    assert len(merged)
+    for flag in ("is_defender", "is_midfielder", "is_forward", "is_hybrid", "recent_injury_flag", "label"):
+        assert merged[flag].isin([0, 1]).all(), flag
+    assert merged["minutes_per_game"].max() <= 130
+    assert (merged["days_since_injury"] == 999).all()
+    for share, part, whole in (("pass_completion_percentage", "passes_completed", "passes_attempted"),
+                               ("short_pass_completion_percentage", "short_passes_completed", "short_passes_attempted")):
+        expected = 100 * merged[part] / merged[whole].where(merged[whole] != 0, 1)
+        assert (merged[share] - expected).abs().max() < 1e-3, share
