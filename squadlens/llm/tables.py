@@ -1,4 +1,4 @@
-"""Loading the text tables and storing intermediate results."""
+"""Loading the text tables, and expressions that several operators use."""
 
 from __future__ import annotations
 
@@ -7,26 +7,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squadlens.session import scratch_path
-
 
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The stored table ``name`` of ``folder``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and read it back.
-
-    Later steps then start from files that every executor can read, so a lost executor
-    costs a reread and not a recomputation.
-    """
-    spark = df.sparkSession
-    path = scratch_path(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def text_of(column: str = "text") -> Column:
     """The text, with a missing text read as an empty one."""
     return F.coalesce(F.col(column), F.lit(""))
