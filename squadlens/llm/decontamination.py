@@ -6,6 +6,10 @@ documents and benchmark items. A shared window only counts if its placeholders s
 the item's values in a consistent way: one value of the item always for the same value in
 the document. A question is then caught when its numbers or names were exchanged,
 but not when a document merely has sentences of a similar build.
+
+Capitals mark names only where a text is written as usual. So each text also has a second
+form, in lower case and with placeholders for numbers and units alone, which finds
+questions copied in capitals or in lower case. Either form is enough.
 """
 
 from __future__ import annotations
@@ -34,13 +38,17 @@ def _is_number(word: Column) -> Column:
     return F.ascii(word).between(ord("0"), ord("9"))
 
 
-def template_codes(words: Column) -> Column:
+def template_codes(words: Column, names: bool = True) -> Column:
     """A number for each word: a placeholder for numbers, for names (words with a capital)
-    and for units after numbers, else the word's hash."""
-    return F.transform(words, lambda word, i: F.when(_is_number(word), F.lit(NUMBER))
-                       .when(word != F.lower(word), F.lit(NAME))
-                       .when(word.isin(*UNITS) & _is_number(F.get(words, i - 1)), F.lit(UNIT))
-                       .otherwise(F.xxhash64(word)))
+    and for units after numbers, else the word's hash. Without ``names``, capitals make no
+    difference."""
+    def code(word: Column, i: Column) -> Column:
+        small = F.lower(word)
+        number = F.when(_is_number(word), F.lit(NUMBER))
+        return (number.when(word != small, F.lit(NAME)) if names else number) \
+            .when(small.isin(*UNITS) & _is_number(F.get(words, i - 1)), F.lit(UNIT)).otherwise(F.xxhash64(small))
+
+    return F.transform(words, code)
 
 
 def _is_slot(code: Column) -> Column:
@@ -48,10 +56,12 @@ def _is_slot(code: Column) -> Column:
 
 
 def window_hashes(text: Column) -> Column:
-    """The hash of each window of template words, or null for a text without one."""
-    return bound(bound(words_of(text), template_codes), lambda codes: F.when(
-        F.size(codes) >= WINDOW, F.transform(F.sequence(F.lit(1), F.size(codes) - (WINDOW - 1)),
-                                             lambda at: F.xxhash64(F.slice(codes, at, WINDOW)))))
+    """For each word of a text, the hashes of the windows that start there, one for each form.
+    Windows at the end are shorter."""
+    forms = bound(words_of(text), lambda words: F.struct(
+        template_codes(words).alias("cased"), template_codes(words, names=False).alias("folded")))
+    return bound(forms, lambda form: F.transform(form["cased"], lambda _, i: F.array(
+        *[F.xxhash64(F.slice(form[name], i + 1, WINDOW)) for name in ("cased", "folded")])))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_covered: float = MIN_COVERED) -> DataFrame:
@@ -64,9 +74,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_covered: float = MIN_C
     that share a ``doc_id`` are looked at together. Other columns are not used.
     """
     items = benchmark.where(F.col("item_id").isNotNull()).select("item_id", words_of(F.col("text")).alias("values"))
-    parts = items.select("*", template_codes(F.col("values")).alias("codes")).where(F.size("codes") >= WINDOW) \
+    forms = items.select("item_id", "values", F.lit(True).alias("cased"), template_codes(F.col("values")).alias("codes")) \
+        .unionByName(items.select("item_id", F.transform("values", F.lower).alias("values"), F.lit(False).alias("cased"),
+                                  template_codes(F.col("values"), names=False).alias("codes")))
+    parts = forms.where(F.size("codes") >= WINDOW) \
         .select("*", F.explode(F.sequence(F.lit(0), F.size("codes") - WINDOW)).alias("item_at")) \
-        .select("item_id", "item_at", F.size("codes").alias("item_words"),
+        .select("item_id", "cased", "item_at", F.size("codes").alias("item_words"),
                 F.slice("codes", F.col("item_at") + 1, WINDOW).alias("window"),
                 F.slice("values", F.col("item_at") + 1, WINDOW).alias("item_values")) \
         .where(F.size(F.filter("window", lambda w: ~_is_slot(w))) >= MIN_LITERAL) \
@@ -76,7 +89,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_covered: float = MIN_C
     if parts.count() <= MAX_BROADCAST_WINDOWS:
         known = F.broadcast(known)
     hits = docs.where(F.col("doc_id").isNotNull()) \
-        .select("doc_id", F.posexplode(window_hashes(F.col("text"))).alias("doc_at", "hash")) \
+        .select("doc_id", F.posexplode(window_hashes(F.col("text"))).alias("doc_at", "hashes")) \
+        .select("doc_id", "doc_at", F.explode("hashes").alias("hash")) \
         .join(known, "hash", "left_semi")
     hits = stored(hits, "leak-windows")
     # Only documents with a shared window are read again, for the values in the windows.
@@ -86,11 +100,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_covered: float = MIN_C
         .select("doc_id", F.explode(F.transform("places", lambda p: F.struct(
             p["hash"].alias("hash"), p["doc_at"].alias("doc_at"),
             F.slice("doc_words", p["doc_at"] + 1, WINDOW).alias("doc_values")))).alias("hit")) \
-        .select("doc_id", "hit.*").join(parts, "hash").withColumn("shift", F.col("doc_at") - F.col("item_at"))
+        .select("doc_id", "hit.*").join(parts, "hash").withColumn("shift", F.col("doc_at") - F.col("item_at")) \
+        .withColumn("doc_values", F.when(F.col("cased"), F.col("doc_values"))
+                    .otherwise(F.transform("doc_values", F.lower)))
     slots = F.filter(F.zip_with(
         F.col("window"), F.arrays_zip("item_values", "doc_values"),
         lambda w, v: F.when(_is_slot(w), v)), lambda v: v.isNotNull())
-    aligned = pairs.groupBy("doc_id", "item_id", "shift", "item_words").agg(
+    aligned = pairs.groupBy("doc_id", "item_id", "cased", "shift", "item_words").agg(
         F.collect_set("item_at").alias("places"), F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots"))
     consistent = F.size(F.array_distinct("slots.item_values")) == F.size("slots")
     covered = F.size(F.array_distinct(F.flatten(F.transform(

@@ -198,6 +198,14 @@ def test_leaks_with_other_numbers_and_names(spark):
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_in_capitals_and_lower_case(spark):
+    item = "A train leaves Lundby at 14 and runs 90 km to Norvik before it returns to Lundby at 20"
+    rows = [(1, item.upper()), (2, item.lower()), (3, item.upper().replace("90", "75")), (4, item.upper()[:20])]
+    got = decontamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"),
+                                     spark.createDataFrame([(7, item)], "item_id long, text string"), 0.9).collect()
+    assert {(r.doc_id, r.covered, r.exact) for r in got} == {(1, 1.0, True), (2, 1.0, True), (3, 1.0, False)}
+
+
 def test_licence_notices(spark):
     rows = [(1, "x\nLicensed under the Apache License, Version 2.0!\ny"), (2, "licensed under CC-BY-NC 4.0"),
             (3, "The licence was granted to the club under the rules of 2019."), (4, None), (5, ""), (1, "MIT")]
