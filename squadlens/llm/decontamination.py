@@ -10,6 +10,9 @@ but not when a document merely has sentences of a similar build.
 Capitals mark names only where a text is written as usual. So each text also has a second
 form, in lower case and with placeholders for numbers and units alone, which finds
 questions copied in capitals or in lower case. Either form is enough.
+
+Windows made mostly of placeholders would match by chance, and short questions have no
+whole window. For these the words themselves are compared, without regard to capitals.
 """
 
 from __future__ import annotations
@@ -55,13 +58,21 @@ def _is_slot(code: Column) -> Column:
     return code.between(NUMBER, UNIT)
 
 
-def window_hashes(text: Column) -> Column:
-    """For each word of a text, the hashes of the windows that start there, one for each form.
-    Windows at the end are shorter."""
+def word_codes(words: Column) -> Column:
+    """The hash of each word, whatever its capitals."""
+    return F.transform(words, lambda word: F.xxhash64(F.lower(word)))
+
+
+def window_hashes(text: Column, lengths: list[int]) -> Column:
+    """For each word of a text, the hashes of the windows that start there: one for each
+    form, and one of the words themselves for each of ``lengths``. Windows at the end are
+    shorter."""
     forms = bound(words_of(text), lambda words: F.struct(
-        template_codes(words).alias("cased"), template_codes(words, names=False).alias("folded")))
+        template_codes(words).alias("cased"), template_codes(words, names=False).alias("folded"),
+        *[word_codes(words).alias("words")] * bool(lengths)))
+    windows = [("cased", WINDOW), ("folded", WINDOW), *[("words", n) for n in lengths]]
     return bound(forms, lambda form: F.transform(form["cased"], lambda _, i: F.array(
-        *[F.xxhash64(F.slice(form[name], i + 1, WINDOW)) for name in ("cased", "folded")])))
+        *[F.xxhash64(F.slice(form[name], i + 1, n)) for name, n in windows])))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_covered: float = MIN_COVERED) -> DataFrame:
@@ -69,27 +80,32 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_covered: float = MIN_C
     ``item_id``, ``covered`` (share of the item's words in shared windows) and ``exact``
     (whether all placeholders stand for the item's own values).
 
-    Items of fewer than 8 words, or whose windows are mostly placeholders, are too common
-    in form to be told from chance and match nothing; nor do missing or empty texts. Rows
-    that share a ``doc_id`` are looked at together. Other columns are not used.
+    Items of fewer than 8 words, and windows that are mostly placeholders, match only the
+    same words; an item of one word is thus in every document with that word. Missing and
+    empty texts match nothing. Rows that share a ``doc_id`` are looked at together. Other
+    columns are not used.
     """
     items = benchmark.where(F.col("item_id").isNotNull()).select("item_id", words_of(F.col("text")).alias("values"))
     forms = items.select("item_id", "values", F.lit(True).alias("cased"), template_codes(F.col("values")).alias("codes")) \
         .unionByName(items.select("item_id", F.transform("values", F.lower).alias("values"), F.lit(False).alias("cased"),
                                   template_codes(F.col("values"), names=False).alias("codes")))
-    parts = forms.where(F.size("codes") >= WINDOW) \
-        .select("*", F.explode(F.sequence(F.lit(0), F.size("codes") - WINDOW)).alias("item_at")) \
+    literal = F.size(F.filter("window", lambda w: ~_is_slot(w))) >= MIN_LITERAL
+    whole = F.size("window") == WINDOW
+    parts = forms.where(F.size("codes") > 0) \
+        .select("*", F.explode(F.sequence(F.lit(0), F.greatest(F.size("codes") - WINDOW, F.lit(0)))).alias("item_at")) \
         .select("item_id", "cased", "item_at", F.size("codes").alias("item_words"),
                 F.slice("codes", F.col("item_at") + 1, WINDOW).alias("window"),
                 F.slice("values", F.col("item_at") + 1, WINDOW).alias("item_values")) \
-        .where(F.size(F.filter("window", lambda w: ~_is_slot(w))) >= MIN_LITERAL) \
+        .withColumn("by_words", ~(whole & literal)).where(~F.col("cased") | ~F.col("by_words")) \
+        .withColumn("window", F.when(F.col("by_words"), word_codes(F.col("item_values"))).otherwise(F.col("window"))) \
         .withColumn("hash", F.xxhash64("window"))
     parts = stored(parts, "benchmark-windows")
     known = parts.select("hash").distinct()
     if parts.count() <= MAX_BROADCAST_WINDOWS:
         known = F.broadcast(known)
+    lengths = sorted(r[0] for r in parts.where("by_words").select(F.size("window")).distinct().collect())
     hits = docs.where(F.col("doc_id").isNotNull()) \
-        .select("doc_id", F.posexplode(window_hashes(F.col("text"))).alias("doc_at", "hashes")) \
+        .select("doc_id", F.posexplode(window_hashes(F.col("text"), lengths)).alias("doc_at", "hashes")) \
         .select("doc_id", "doc_at", F.explode("hashes").alias("hash")) \
         .join(known, "hash", "left_semi")
     hits = stored(hits, "leak-windows")
@@ -110,7 +126,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_covered: float = MIN_C
         F.collect_set("item_at").alias("places"), F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots"))
     consistent = F.size(F.array_distinct("slots.item_values")) == F.size("slots")
     covered = F.size(F.array_distinct(F.flatten(F.transform(
-        "places", lambda at: F.sequence(at, at + WINDOW - 1))))) / F.col("item_words")
+        "places", lambda at: F.sequence(at, F.least(at + WINDOW, F.col("item_words")) - 1))))) / F.col("item_words")
     exact = ~F.exists("slots", lambda s: s["item_values"] != s["doc_values"])
     return aligned.where(consistent).select("doc_id", "item_id", covered.alias("covered"), exact.alias("exact")) \
         .groupBy("doc_id", "item_id").agg(F.max("covered").alias("covered"), F.max("exact").alias("exact")) \

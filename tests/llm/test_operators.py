@@ -206,6 +206,18 @@ def test_leaks_in_capitals_and_lower_case(spark):
     assert {(r.doc_id, r.covered, r.exact) for r in got} == {(1, 1.0, True), (2, 1.0, True), (3, 1.0, False)}
 
 
+def test_leaks_of_short_items_and_of_mostly_numbers(spark):
+    short, numbers = "What is 17 times 23", "Add 3 5 8 13 21 34 55 89 144 233 and 377"
+    names = "Anna Berta Clara Dora Emma Frida Greta Hanna Ida Jana"
+    rows = [(1, f"He asked: {short.upper()}?"), (2, short.replace("17", "18")), (3, f"x {numbers}."), (4, "What is 17"),
+            (5, numbers.replace("21", "22").replace("89", "90")), (6, f"{names} x"), (7, short)]
+    items = [(1, short), (2, numbers), (3, names), (4, "")]
+    got = decontamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"),
+                                     spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.covered, r.exact) for r in got} == {
+        (1, 1, 1.0, True), (3, 2, 1.0, True), (6, 3, 1.0, True), (7, 1, 1.0, True)}
+
+
 def test_licence_notices(spark):
     rows = [(1, "x\nLicensed under the Apache License, Version 2.0!\ny"), (2, "licensed under CC-BY-NC 4.0"),
             (3, "The licence was granted to the club under the rules of 2019."), (4, None), (5, ""), (1, "MIT")]
