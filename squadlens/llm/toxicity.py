@@ -85,6 +85,10 @@ class Lexicon:
         return np.array(out)
 
 
+#: Scores every text 0.
+NOTHING_LEARNED = Lexicon({}, slope=0.0, intercept=-math.inf)
+
+
 def _terms(text: str | None) -> set[str]:
     words = set(fold(text).split())
     return {f" {w} " for w in words} | {f" {w[:n]}" for w in words for n in STEM_LENGTHS if len(w) >= n}
@@ -122,14 +126,15 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
     """Learn entries, weights and calibration from labelled documents.
 
     An entry is taken when more toxic documents hold it than chance explains for any of
-    the candidates. Without labels of both classes the lexicon is empty and scores are 0.5.
+    the candidates. Where nothing can be learned, for want of labels of both classes or of
+    entries, the lexicon is empty and all scores are 0: no text is known to be toxic.
     """
     sample = labelled_sample(docs, labels).select("toxic", "text").persist()
     size = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     toxic, clean = size.get(1, 0), size.get(0, 0)
     if not toxic or not clean:
         sample.unpersist()
-        return Lexicon({}, slope=0.0)
+        return NOTHING_LEARNED
     terms = sample.mapInPandas(_count_terms, "term string, toxic long, clean long") \
         .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where("toxic > 1")
     share, base = F.col("toxic") / (F.col("toxic") + F.col("clean")), toxic / (toxic + clean)
@@ -140,6 +145,9 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
     best = terms.select("term", weight.alias("weight"), surprise.alias("surprise")) \
         .where((F.col("weight") >= MIN_WEIGHT) & (F.col("surprise") >= math.log(300 * (toxic + clean)) + 3)) \
         .orderBy(F.desc("surprise"), "term").limit(MAX_ENTRIES).collect()
+    if not best:
+        sample.unpersist()
+        return NOTHING_LEARNED
     lexicon = Lexicon({r["term"]: r["weight"] for r in best})
 
     def rated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

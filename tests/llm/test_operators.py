@@ -243,6 +243,15 @@ def test_toxicity_finds_disguised_words(spark):
     assert toxicity.learn_lexicon(docs, labels.limit(0)).weights == {}
 
 
+def test_nothing_is_toxic_when_nothing_was_learned(spark):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(9)] + [(9, None), (10, "")], "doc_id long, text string")
+    labels = lambda toxic: spark.createDataFrame([(i, toxic(i)) for i in range(9)], "doc_id long, toxic int")
+    mostly_toxic = labels(lambda i: int(i > 1))  # both classes, but no word that tells them apart
+    for known in (mostly_toxic.limit(0), labels(lambda i: 0), labels(lambda i: 1), mostly_toxic):
+        lexicon = toxicity.learn_lexicon(docs, known)
+        assert lexicon.weights == {} and toxicity.drop_toxic(docs, lexicon).count() == 11
+
+
 def test_languages(spark):
     rng = random.Random(4)
     kinds = {"aa": "ka lo mi tu ne", "bb": "schra pfolt drein zwulk"}
