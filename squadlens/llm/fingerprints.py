@@ -21,6 +21,7 @@ PLACE_BITS = 24
 GROUP_SHIFT = 58          # the top 6 bits of a hash name one of the 64 groups
 DOCUMENTS_PER_BUCKET = 1024
 MAX_BUCKETS = 200_000
+SAMPLED_PER_BUCKET = 16
 
 
 def _same_hash(packed: str, x: Column, i: Column) -> Column:
@@ -99,6 +100,29 @@ def as_text(fingerprint: str) -> Column:
         F.hex(F.coalesce(x, F.lit(0)).bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0")), "")
 
 
+def range_bounds(docs: DataFrame) -> list[int]:
+    """Ids that part the documents into ranges of about equally many, however unevenly the
+    ids are spread. They are quantiles of a sample that a hash of the id picks."""
+    count = docs.count()
+    buckets = min(MAX_BUCKETS, count // DOCUMENTS_PER_BUCKET + 1)
+    if buckets == 1:
+        return []
+    rate = max(1, count // (buckets * SAMPLED_PER_BUCKET))
+    sample = docs.where(F.col("doc_id").isNotNull() & (F.pmod(F.xxhash64("doc_id"), F.lit(rate)) == 0)) \
+        .select(F.col("doc_id").cast("long")).toPandas()["doc_id"].sort_values().tolist()
+    return sorted({sample[len(sample) * i // buckets] for i in range(1, buckets)}) if sample else []
+
+
+def _range_of(value: Column, bounds: list[int]) -> Column:
+    """How many of the sorted bounds are not above the value, by binary search."""
+    if not bounds:
+        return F.when(value.isNotNull(), F.lit(0))
+    known = F.split(F.lit(",".join(map(str, bounds))), ",").cast("array<long>")  # one literal, not one for each bound
+    steps = F.array(*[F.lit(1 << bit) for bit in reversed(range(len(bounds).bit_length()))])
+    return F.when(value.isNotNull(), F.reduce(steps, F.lit(0), lambda at, step: at + F.when(
+        F.get(known, at + step - 1) <= value, step).otherwise(F.lit(0))))
+
+
 def dealt_in_order(docs: DataFrame) -> tuple[DataFrame, WindowSpec]:
     """Deal documents into ranges of ids, for looking at the next one in descending order.
 
@@ -107,10 +131,7 @@ def dealt_in_order(docs: DataFrame) -> tuple[DataFrame, WindowSpec]:
     the first document of the following range, marked in ``__guest``, so that no sort
     spans the whole table.
     """
-    span = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count(F.lit(1))).first()
-    low, high = span[0] or 0, span[1] or 0
-    buckets = min(MAX_BUCKETS, span[2] // DOCUMENTS_PER_BUCKET + 1)
-    rows = docs.withColumn("__bucket", F.expr(f"doc_id div {(high - low) // buckets + 1}L"))
+    rows = docs.withColumn("__bucket", _range_of(F.col("doc_id"), range_bounds(docs)))
     tops = rows.groupBy("__bucket").agg(F.max("doc_id").alias("__top"))
     order = Window.orderBy(F.desc_nulls_last("__bucket"))
     donors = tops.select("__bucket", F.coalesce(F.lead("__top").over(order), F.first("__top").over(order)).alias("__donor"))

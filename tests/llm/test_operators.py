@@ -173,6 +173,16 @@ def test_fingerprints(spark, docs, none, texts):
     assert sum(a == b for a, b in zip(f[1], f[3])) > 40 > 5 > sum(a == b for a, b in zip(f[1], f[2]))
 
 
+def test_ranges_of_uneven_ids_hold_about_as_many_documents(spark):
+    ids = [-5, *range(6000), 10**15, 10**15 + 1]
+    rows, order = fingerprints.dealt_in_order(spark.createDataFrame([(i, str(i)) for i in ids], "doc_id long, text string"))
+    sizes = [r["count"] for r in rows.where("not __guest").groupBy("__bucket").count().collect()]
+    assert sum(sizes) == len(ids) and max(sizes) < 2 * fingerprints.DOCUMENTS_PER_BUCKET
+    following = rows.withColumn("next", fingerprints.F.lead("text").over(order)).where("not __guest").collect()
+    down = sorted(ids, reverse=True)
+    assert {r.text: r.next for r in following} == {str(a): str(b) for a, b in zip(down, down[1:] + down[:1])}
+
+
 def test_edited_texts_come_from_the_next_document(spark, texts, tmp_path):
     spark.createDataFrame(texts, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
     got = {r.doc_id: r for r in fingerprints.edit_likeness(spark, str(tmp_path)).collect()}
