@@ -9,7 +9,7 @@ from functools import lru_cache
 END_OF_TEXT = 0
 CACHED_WORDS = 600_000
 #: A space between other white space: there the vocabulary's pattern does not part words.
-_RUN_OF_SPACE = re.compile(r"\s (?:\s|\Z)")
+RUN_OF_SPACE = re.compile(r"\s (?:\s|\Z)")
 #: Letters, then marks: the pattern always parts these, so that "word," needs no own entry.
 _WORD_AND_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]+)")
 
@@ -41,7 +41,7 @@ class WordEncoder:
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text; none for a missing or empty one."""
         texts = [t or "" for t in texts]
-        parted = [None if _RUN_OF_SPACE.search(t) else t.split(" ") for t in texts]
+        parted = [None if RUN_OF_SPACE.search(t) else t.split(" ") for t in texts]
         whole = [t for t, words in zip(texts, parted) if words is None]
         heads = [words[0] for words in parted if words is not None]
         if len(self._words) > CACHED_WORDS:
