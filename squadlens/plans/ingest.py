@@ -11,7 +11,7 @@ stored players by a normalized name key, and write events partitioned by season.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squadlens.functions.injury_text import (injury_category, normalize_season, parse_duration_days,
@@ -156,6 +156,15 @@ def ingest_season_stats_frame(raw: DataFrame) -> DataFrame:
     return conformed.select(F.xxhash64("player_name").alias("player_id"), *conformed.columns)
 
 
+def split_season_stats(stats: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The players and their season statistics as two stored tables, linked by
+    ``player_id``. A merged player has one row in each."""
+    now = F.current_timestamp().alias("created_at")
+    players = stats.select(*T.PLAYER_COLUMNS, now)
+    performance = stats.select(c("player_id").alias("performance_id"), "player_id", *[x for x, _ in T.PERFORMANCE_STATS], now)
+    return players, performance
+
+
 def ingest_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge transferred players' club rows and conform the raw extract to stored types."""
     return ingest_season_stats_frame(T.load(spark, data_dir, T.STAT_EXTRACT))
@@ -193,31 +202,47 @@ REPORT_COLUMNS = ["player_name", "season_injured", "injury", "injured_since", "i
 TARGET_SEASON = "23/24"
 
 
-def parse_reports(raw: DataFrame, season: str = TARGET_SEASON) -> DataFrame:
-    """Parse and filter raw reports of one season, before matching.
+COPIES_AT_ONCE = 10_000
+
+
+def _each_copy(rows: DataFrame, copies: str) -> DataFrame:
+    """Every row as often as its ``copies`` say, numbered from 1 in ``copy_no``. In blocks,
+    so that a report repeated very often makes no long list."""
+    n, first = c(copies).cast("int"), c("__block") * COPIES_AT_ONCE
+    blocks = rows.withColumn("__block", F.explode(F.sequence(F.lit(0), F.floor((n - 1) / COPIES_AT_ONCE).cast("int"))))
+    return blocks.withColumn("copy_no", F.explode(F.sequence(first + 1, F.least(first + COPIES_AT_ONCE, n)))) \
+        .drop("__block", copies)
+
+
+def parse_reports(raw: DataFrame, season: str | None = TARGET_SEASON) -> DataFrame:
+    """Parse and filter raw reports of one season, or of all, before matching.
 
     Adds ``injury_date``, ``return_date``, ``days_out``, ``season``, ``name_key``,
     ``injury_category``, ``severity`` and ``report_id`` (a deterministic id that also
     separates repeated identical rows). Keeps the season's rows with a positive
-    duration and a trimmed name longer than two characters.
+    duration and a trimmed name longer than two characters. Columns that ``raw`` lacks are
+    read as missing values.
+
+    Identical reports are counted, parsed once and numbered from their count, so they never
+    gather in one task.
     """
+    reports = raw.select(*[c(x) if x in raw.columns else F.lit(None).cast("string").alias(x) for x in REPORT_COLUMNS])
     given = F.trim(c("season_injured"))
     injured = parse_report_date(c("injured_since"))
     season_col = F.when(given.isNull() | (given == ""),
-                        F.coalesce(season_of_date(injured), F.lit(season))).otherwise(normalize_season(given))
-    parsed = raw.withColumns({
+                        F.coalesce(season_of_date(injured), F.lit(season).cast("string"))).otherwise(normalize_season(given))
+    parsed = reports.groupBy(*REPORT_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).withColumns({
         "injury_date": injured, "return_date": parse_report_date(c("injured_until")),
         "days_out": parse_duration_days(c("duration")), "season": season_col})
-    kept = parsed.filter((c("season") == season) & (c("days_out") > 0)
-                         & (F.length(F.trim(c("player_name"))) > 2))
-    raw_cols = [x for x in REPORT_COLUMNS if x in raw.columns]
-    copy_no = F.row_number().over(Window.partitionBy(*raw_cols).orderBy(F.lit(1)))
-    return kept.withColumns({
+    kept = parsed.filter((c("days_out") > 0) & (F.length(F.trim(c("player_name"))) > 2))
+    if season is not None:
+        kept = kept.filter(c("season") == season)
+    return _each_copy(kept, "copies").withColumns({
         "name_key": title_name_key(c("player_name")),
         "injury_category": injury_category(c("injury")),
         "severity": severity(c("days_out")),
-        "report_id": F.xxhash64(*[c(x).cast("string") for x in raw_cols], copy_no),
-    })
+        "report_id": F.xxhash64(*[c(x).cast("string") for x in REPORT_COLUMNS], c("copy_no")),
+    }).drop("copy_no")
 
 
 def player_keys(players: DataFrame) -> DataFrame:

@@ -125,8 +125,8 @@ def schema_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 # Declared text sizes of the stored identity columns, by raw extract column.
-TEXT_LIMITS = [("player", "varchar(100)", 100), ("nation", "varchar(50)", 50), ("pos", "varchar(20)", 20),
-               ("squad", "varchar(100)", 100), ("comp", "varchar(50)", 50)]
+TEXT_LIMITS = [("player", "varchar(100)", 100), ("nation", "varchar(50)", 50), ("pos", "varchar(10)", 10),
+               ("squad", "varchar(50)", 50), ("comp", "varchar(50)", 50)]
 INT_IDENTITY = [("age", "int"), ("born", "int")]
 
 

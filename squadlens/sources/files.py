@@ -1,12 +1,14 @@
 """File sources and sinks: delimited extracts, stacked batches, partitioned and
-snapshot writes, CSV and JSON exports."""
+lossless text exports."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as TY
 
 
 def read_stats_csv(spark: SparkSession, path: str, sep: str = ";", encoding: str | None = None) -> DataFrame:
@@ -24,11 +26,6 @@ def read_stats_csv(spark: SparkSession, path: str, sep: str = ";", encoding: str
         .option("inferSchema", True).csv(path)
 
 
-def read_injury_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read raw or processed injury records as strings (no type guessing)."""
-    return spark.read.option("header", True).option("inferSchema", False).csv(path)
-
-
 def stack_extracts(extracts: Sequence[DataFrame], tags: Sequence[dict] | None = None) -> DataFrame:
     """Stack per-league or per-batch extracts by column name; missing columns become
     NULL, and optional per-extract tags (e.g. league, extract date) are added as literals."""
@@ -47,17 +44,25 @@ def write_partitioned(df: DataFrame, path: str, column: str, mode: str = "overwr
     df.write.mode(mode).partitionBy(column).parquet(path)
 
 
-def write_table(df: DataFrame, path: str) -> None:
-    """Replace a table's contents (write to ``path`` in overwrite mode)."""
-    df.write.mode("overwrite").parquet(path)
+# Every field as it is: outer spaces stay, quotes are doubled, a missing value is an empty
+# field and an empty text a pair of quotes.
+_TEXT_FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_NESTED = (TY.ArrayType, TY.MapType, TY.StructType)
+
+
+def export_text(df: DataFrame, path: str) -> None:
+    """Replace what ``path`` holds by ``df`` as comma-separated text with a header, also when
+    there are no rows. Lists and other nested values are written as JSON."""
+    values = [F.to_json(F.col(f"`{f.name}`"), {"ignoreNullFields": "false"}) if isinstance(f.dataType, _NESTED)
+              else F.col(f"`{f.name}`").cast("string") for f in df.schema]
+    df.select(*[v.alias(f.name) for v, f in zip(values, df.schema)]) \
+        .write.mode("overwrite").options(**_TEXT_FORMAT, nullValue="", emptyValue='""').csv(path)
 
 
-def export_csv(df: DataFrame, path: str) -> None:
-    """Write results with a header; arrays are joined with ', ' first."""
-    cols = []
-    for f in df.schema.fields:
-        if f.dataType.typeName() == "array":
-            cols.append(F.array_join(F.col(f.name).cast("array<string>"), ", ").alias(f.name))
-        else:
-            cols.append(F.col(f.name))
-    df.select(*cols).write.mode("overwrite").option("header", True).csv(path)
+def read_text(spark: SparkSession, path: str, schema: TY.StructType) -> DataFrame:
+    """Read an export back with its former column types; the rows equal those exported."""
+    text = TY.StructType([TY.StructField(f.name, TY.StringType()) for f in schema])
+    # A missing value is told apart by its lack of quotes; no text may stand for it as well.
+    rows = spark.read.schema(text).options(**_TEXT_FORMAT, multiLine=True, nullValue=uuid.uuid4().hex, emptyValue="").csv(path)
+    return rows.select(*[(F.from_json(F.col(f"`{f.name}`"), f.dataType) if isinstance(f.dataType, _NESTED)
+                          else F.col(f"`{f.name}`").cast(f.dataType)).alias(f.name) for f in schema])
