@@ -180,18 +180,28 @@ def _tree_join(percent: int, neighbours: bool):
         rest = None
         for batch in batches:  # sorted by token: the last block of a batch may go on in the next
             batch = batch if rest is None else pd.concat([rest, batch])
+            if neighbours and len(batch):  # then its last row is all that the next one needs
+                yield pairs(batch)
+                rest = batch.iloc[-1:]
+                continue
             if len(batch):
                 last = batch["token"].to_numpy() == batch["token"].iloc[-1]
                 rest = batch[last]
                 if not last.all():
                     yield pairs(batch[~last])
-        if rest is not None:
+        if rest is not None and not neighbours:
             yield pairs(rest)
     return join
 
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose sets are similar enough, compared exactly."""
+def verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose sets are similar enough, compared exactly. Only texts
+    that stand in a pair are read and turned into sets."""
+    def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "tokens": [
+                shingles(t, words).astype("<u8").tobytes() for t in batch["text"]]})
+
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             keep = []
@@ -201,6 +211,11 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * overlap >= percent * (len(one) + len(two) - overlap))
             yield batch.loc[keep, ["a", "b"]]
 
+    pairs = stored(pairs, "candidate-pairs")
+    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    if involved.count() <= MAX_BROADCAST_IDS:
+        involved = F.broadcast(involved)
+    sets = stored(docs.join(involved, "doc_id", "left_semi").mapInPandas(tokens, "doc_id long, tokens binary"), "tokens")
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("tokens").alias(f"set_{name}"))
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(compare, "a long, b long")
 
@@ -210,7 +225,8 @@ def link_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
 
     Returns ``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id``
     reachable. Documents without words, and missing texts, are linked with nothing. Rows
-    that share a ``doc_id`` are one node; rows without one are linked with nothing.
+    that share a ``doc_id`` are one node; rows without one are linked with nothing and have
+    no component.
     Other columns are not used.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -226,16 +242,6 @@ def link_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
         .withColumns({"before": F.lag("doc_id").over(by_size), "after": F.lead("doc_id").over(by_size)}) \
         .where("before is not null or after is not null").select("token", "doc_id")
     near = stored(near, "rare-tokens")
-    involved = near.select("doc_id").distinct()
-    if involved.count() <= MAX_BROADCAST_IDS:
-        involved = F.broadcast(involved)
-
-    def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "tokens": [
-                shingles(t, words).astype("<u8").tobytes() for t in batch["text"]]})
-
-    sets = stored(docs.join(involved, "doc_id", "left_semi").mapInPandas(tokens, "doc_id long, tokens binary"), "tokens")
 
     def candidates(rows: DataFrame, neighbours: bool) -> DataFrame:
         # Neighbours under each n-gram are others, so that a few of them connect a whole group.
@@ -243,7 +249,7 @@ def link_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
         pairs = rows.join(nodes.select("doc_id", "n", "counts"), "doc_id") \
             .repartition("token").sortWithinPartitions("token", *order) \
             .mapInPandas(_tree_join(percent, neighbours), "a long, b long").distinct()
-        return stored(verified(pairs, sets, percent), "links")
+        return stored(verified(pairs, docs, words, percent), "links")
 
     def unconnected(roots: DataFrame) -> DataFrame:
         """Rows under n-grams that several components still share."""
@@ -260,7 +266,8 @@ def link_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
         roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
 
     out = described.join(classes, ["n", "sum", "mix"], "left").join(roots, F.col("first") == roots.node, "left")
-    return out.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("root", "first", "doc_id").alias("component_id"))
+    return out.select("doc_id", F.col("n").alias("n_shingles"),
+                      F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "first", "doc_id")).alias("component_id"))
 
 
 def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
