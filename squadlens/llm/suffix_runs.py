@@ -11,8 +11,6 @@ which suffixes agree for how long.
 
 from __future__ import annotations
 
-import zlib
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +26,7 @@ LEFT = LENGTH - KMER              # bytes before a sampled place that a string c
 WIDTH = LENGTH + LEFT
 PAD = 0xFF                        # never a byte of UTF-8
 RANGE_ROWS = 200_000
+RUN_ROWS = 500_000                # contexts that a task sorts at once
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _BYTE = np.random.default_rng(1).integers(1, 1 << 63, 256, dtype=np.uint64)
 
@@ -103,6 +102,24 @@ def front_coded(rows: np.ndarray) -> tuple[bytes, bytes]:
     return shared.tobytes(), rows[np.arange(WIDTH) >= shared[:, None]].tobytes()
 
 
+def sorted_runs(held: list[tuple[np.ndarray, np.ndarray]], ranges: int) -> Iterator[pd.DataFrame]:
+    """Contexts and their documents as one front-coded run for each range, with the smallest
+    and the largest document of every distinct context."""
+    rows, doc_ids = (np.concatenate(part) for part in zip(*held))
+    if not len(rows):
+        return
+    order = np.argsort(np.ascontiguousarray(rows).view(f"S{WIDTH}").ravel())
+    rows, doc_ids = rows[order], doc_ids[order]
+    starts = np.flatnonzero(np.r_[True, (rows[1:] != rows[:-1]).any(axis=1)])
+    rows, first, last = rows[starts], np.minimum.reduceat(doc_ids, starts), np.maximum.reduceat(doc_ids, starts)
+    number = _names(np.pad(rows[:, :KMER], ((0, 0), (0, -KMER % 8))))[0].astype(np.uint64) % np.uint64(ranges)
+    for own in np.unique(number):
+        at = np.flatnonzero(number == own)
+        shared, rest = front_coded(rows[at])
+        yield pd.DataFrame({"range": [int(own)], "shared": [shared], "rest": [rest],
+                            "first": [first[at].astype("<i8").tobytes()], "last": [last[at].astype("<i8").tobytes()]})
+
+
 def decoded(shared: bytes, rest: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Undo ``front_coded``: the rows and their shared prefix lengths."""
     lengths = np.frombuffer(shared, np.uint8)
@@ -224,26 +241,23 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     ranges = ranges // RANGE_ROWS + 1
 
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: dict[bytes, list[int]] = {}
+        held: list[tuple[np.ndarray, np.ndarray]] = []
         for batch in batches:
-            for doc_id, text, at in zip(batch["doc_id"], batch["text"], batch["places"]):
-                at = np.sort(np.asarray(at, dtype=np.int64))
-                data = (text or "").encode("utf-8", "ignore")
-                at = at[at < len(data)]
-                rows = contexts(data, at)
+            for start in range(0, len(batch), 500):
+                part = batch.iloc[start:start + 500]
+                texts = [(t or "").encode("utf-8", "ignore") for t in part["text"]]
+                places = [np.sort(np.asarray(at, dtype=np.int64)) for at in part["places"]]
+                places = [at[at < len(data)] for at, data in zip(places, texts)]
+                rows = np.concatenate([contexts(data, at) for data, at in zip(texts, places)])
+                doc_ids = np.repeat(part["doc_id"].to_numpy(np.int64), [len(at) for at in places])
                 a, b = _names(rows)
-                yield pd.DataFrame({"a": a, "b": b, "doc_id": doc_id, "place": at})
-                for row in rows:
-                    span = held.setdefault(row.tobytes(), [doc_id, doc_id])
-                    span[0], span[1] = min(span[0], doc_id), max(span[1], doc_id)
-        by_range = defaultdict(list)
-        for context in sorted(held):
-            by_range[zlib.crc32(context[:KMER]) % ranges].append(context)
-        for number, own in by_range.items():
-            shared, rest = front_coded(np.frombuffer(b"".join(own), np.uint8).reshape(-1, WIDTH))
-            span = np.array([held[c] for c in own], dtype="<i8")
-            yield pd.DataFrame({"range": [number], "shared": [shared], "rest": [rest],
-                                "first": [span[:, 0].tobytes()], "last": [span[:, 1].tobytes()]})
+                yield pd.DataFrame({"a": a, "b": b, "doc_id": doc_ids, "place": np.concatenate(places)})
+                held.append((rows, doc_ids))
+                if sum(len(own) for _, own in held) >= RUN_ROWS:
+                    yield from sorted_runs(held, ranges)
+                    held = []
+        if held:
+            yield from sorted_runs(held, ranges)
 
     schema = "range int, shared binary, rest binary, first binary, last binary, a long, b long, doc_id long, place int"
     columns = [c.split()[0] for c in schema.split(", ")]
