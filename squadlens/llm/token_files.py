@@ -34,6 +34,7 @@ MAGIC = b"TIDS"
 SCALE_BITS = 20
 LOWEST = np.uint64(1 << 31)
 BLOCK_IDS, SHARD_IDS = 1 << 20, 1 << 22
+FILE_BYTES = 16 << 20             # of text that one task encodes
 MAX_LANES, LANE_IDS = 4096, 64
 _WORD, _SCALE = np.uint64(32), np.uint64(SCALE_BITS)
 
@@ -91,8 +92,11 @@ def _decode_block(count: int, state: np.ndarray, words: np.ndarray, frequency: n
 
 def encode_shard(ids: np.ndarray) -> bytes:
     """Compress ids into one shard."""
-    symbols, coded, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    directory, body = [], []
+    counts = np.bincount(ids)
+    symbols = np.flatnonzero(counts)
+    counts, place = counts[symbols], np.zeros(len(counts), np.int32)
+    place[symbols] = np.arange(len(symbols))
+    coded, directory, body = place[ids], [], []
     frequency = scaled_frequencies(counts) if len(ids) else np.zeros(0, np.uint64)
     first = np.cumsum(frequency) - frequency
     for start in range(0, len(ids), BLOCK_IDS):
@@ -157,7 +161,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str | None = None,
         if held:
             yield shut()
 
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // FILE_BYTES + 1
     docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange(parts, "doc_id") \
         .sortWithinPartitions("doc_id", F.xxhash64("text")) \
         .mapInPandas(shards, "file int, shard int, doc_ids array<long>, lengths array<int>, ids binary") \

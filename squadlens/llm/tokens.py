@@ -19,13 +19,14 @@ class WordEncoder:
 
     A byte-level vocabulary never joins a word with the space-led word after it, so the
     ids of a text are those of its words in a row. Ids come as the bytes of little-endian
-    unsigned 32-bit numbers. Texts with runs of white space are encoded as a whole.
+    unsigned 32-bit numbers. Texts with runs of white space, or with the string of a special
+    token (which becomes that token), are encoded as a whole.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._words: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
@@ -41,7 +42,7 @@ class WordEncoder:
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text; none for a missing or empty one."""
         texts = [t or "" for t in texts]
-        parted = [None if RUN_OF_SPACE.search(t) else t.split(" ") for t in texts]
+        parted = [None if RUN_OF_SPACE.search(t) or any(s in t for s in self._special) else t.split(" ") for t in texts]
         whole = [t for t, words in zip(texts, parted) if words is None]
         heads = [words[0] for words in parted if words is not None]
         if len(self._words) > CACHED_WORDS:

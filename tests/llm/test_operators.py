@@ -328,7 +328,6 @@ def test_packed_pieces_are_whole_and_gapless(docs, none, texts):
 def test_word_encoder_equals_the_library():
     from tokenizers import Tokenizer
     whole = Tokenizer.from_file(VOCABULARY)
-    whole.encode_special_tokens = True
     rng = random.Random(6)
     texts = ["".join(rng.choices([" ", "  ", "\n", "\t", "a", "Bc", "é", ",", "'s", "12", " ", "<|endoftext|>", "²"], k=12))
              for _ in range(3000)]
