@@ -263,12 +263,13 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     columns = [c.split()[0] for c in schema.split(", ")]
     both = stored(docs.join(places, "doc_id").mapInPandas(
         lambda batches: (frame.reindex(columns=columns) for frame in runs(batches)), schema), "suffix-runs")
-    found = both.where("range is not null").select("range", "shared", "rest", "first", "last") \
-        .groupBy("range").applyInPandas(_merge_range, "a long, b long, low int, high int, holder long")
-    return both.where("range is null").select("a", "b", "doc_id", "place").join(found, ["a", "b"]) \
-        .where("doc_id > holder").groupBy("doc_id").agg(F.collect_set(F.struct(
-            (F.col("place") - F.col("high")).alias("start"),
-            (F.col("place") - F.col("low") + LENGTH).alias("end"))).alias("spans"))
+    # Each step is stored, so that its shuffle files go before the next one writes its own.
+    found = stored(both.where("range is not null").select("range", "shared", "rest", "first", "last").groupBy("range")
+                   .applyInPandas(_merge_range, "a long, b long, low int, high int, holder long"), "string-holders")
+    return stored(both.where("range is null").select("a", "b", "doc_id", "place").join(found, ["a", "b"])
+                  .where("doc_id > holder").groupBy("doc_id").agg(F.collect_set(F.struct(
+                      (F.col("place") - F.col("high")).alias("start"),
+                      (F.col("place") - F.col("low") + LENGTH).alias("end"))).alias("spans")), "repeated-spans")
 
 
 def drop_repeated_strings(docs: DataFrame) -> DataFrame:
