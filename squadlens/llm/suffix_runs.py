@@ -105,6 +105,8 @@ def front_coded(rows: np.ndarray) -> tuple[bytes, bytes]:
 def sorted_runs(held: list[tuple[np.ndarray, np.ndarray]], ranges: int) -> Iterator[pd.DataFrame]:
     """Contexts and their documents as one front-coded run for each range, with the smallest
     and the largest document of every distinct context."""
+    import zstandard
+    pack = zstandard.ZstdCompressor(level=1)
     rows, doc_ids = (np.concatenate(part) for part in zip(*held))
     if not len(rows):
         return
@@ -116,8 +118,8 @@ def sorted_runs(held: list[tuple[np.ndarray, np.ndarray]], ranges: int) -> Itera
     for own in np.unique(number):
         at = np.flatnonzero(number == own)
         shared, rest = front_coded(rows[at])
-        yield pd.DataFrame({"range": [int(own)], "shared": [shared], "rest": [rest],
-                            "first": [first[at].astype("<i8").tobytes()], "last": [last[at].astype("<i8").tobytes()]})
+        columns = {"shared": shared, "rest": rest, "first": first[at].astype("<i8").tobytes(), "last": last[at].astype("<i8").tobytes()}
+        yield pd.DataFrame({"range": [int(own)], **{name: [pack.compress(data)] for name, data in columns.items()}})
 
 
 def decoded(shared: bytes, rest: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -201,6 +203,9 @@ def earliest_holders(rows: np.ndarray, shared: np.ndarray, first: np.ndarray) ->
 
 
 def _merge_range(blobs: pd.DataFrame) -> pd.DataFrame:
+    import zstandard
+    unpack = zstandard.ZstdDecompressor()
+    blobs = pd.DataFrame({c: [unpack.decompress(x) for x in blobs[c]] for c in ("shared", "rest", "first", "last")})
     parts = [decoded(s, r) for s, r in zip(blobs["shared"], blobs["rest"])]
     runs = [([row.tobytes() for row in rows], lengths.tolist()) for rows, lengths in parts]
     order = np.array(list(merged(runs)), dtype=np.int64).reshape(-1, 3)
@@ -289,16 +294,18 @@ def drop_repeated_strings(docs: DataFrame) -> DataFrame:
                 data = np.frombuffer((text or "").encode("utf-8", "ignore"), np.uint8)
                 depth = np.zeros(len(data) + 1, np.int64)
                 if spans is not None and len(spans):
-                    ends = np.array([(s["start"], s["end"]) for s in spans]).clip(0, len(data))
-                    np.add.at(depth, ends[:, 0], 1)
-                    np.add.at(depth, ends[:, 1], -1)
+                    spans = np.asarray(spans, dtype=np.int64)
+                    np.add.at(depth, (spans >> 32).clip(0, len(data)), 1)
+                    np.add.at(depth, (spans & 0xFFFFFFFF).clip(0, len(data)), -1)
                 gone = np.cumsum(depth)[:-1] > 0
                 begins = gone & ~np.r_[False, gone[:-1]] if len(gone) else gone
                 rows.append((doc_id, len(data), int(gone.sum()), int(begins.sum()), data[~gone].tobytes()))
             out = pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
             yield out.assign(doc_id=out["doc_id"].astype("Int64"))
 
-    return docs.join(repeated_spans(docs), "doc_id", "left").select("doc_id", "text", "spans") \
+    # As one number each, spans reach Python as arrays.
+    numbers = F.transform("spans", lambda s: F.shiftleft(F.greatest(s.start, F.lit(0)).cast("long"), 32) + s.end)
+    return docs.join(repeated_spans(docs), "doc_id", "left").select("doc_id", "text", numbers.alias("spans")) \
         .mapInPandas(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
