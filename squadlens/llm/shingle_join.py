@@ -226,8 +226,7 @@ def link_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     Returns ``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id``
     reachable. Documents without words, and missing texts, are linked with nothing. Rows
     that share a ``doc_id`` are one node; rows without one are linked with nothing and have
-    no component.
-    Other columns are not used.
+    no component. Other columns are not used.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     described = stored(describe_sets(docs, words, percent), "sets")
