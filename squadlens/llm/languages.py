@@ -21,8 +21,8 @@ from squadlens.llm.tables import crc32_of_id, load, text_of
 BUCKETS = 1 << 16
 DIMENSIONS = 16
 ORDERS = (2, 3, 4)
-#: Labelled documents to learn from, and characters taken from each, at most.
-SAMPLE_ROWS, SAMPLE_CHARS = 6000, 1500
+#: Labelled documents to learn from, at most.
+SAMPLE_ROWS = 3000
 PIECE_BYTES = 1 << 20
 TRUSTED_ACCURACY = 0.99
 _LETTERS = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))
@@ -68,8 +68,9 @@ class LanguageModel:
         return total / max(runs, 1) + self.bias
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        """Language and probability; ``und`` and 0 for a text without letters."""
-        if not text or not any(c.isalpha() for c in text):
+        """Language and probability; ``und`` and 0 for a text without letters, and for every
+        text when no language was learned."""
+        if not self.languages or not text or not any(c.isalpha() for c in text):
             return "und", 0.0
         p = _softmax(self.logits(text) / self.temperature)
         return self.languages[int(p.argmax())], float(p.max())
@@ -80,18 +81,29 @@ def _softmax(z: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=-1, keepdims=True)
 
 
-def train(texts: list[str], langs: list[str], epochs: int = 4, rate: float = 20.0, seed: int = 7) -> LanguageModel:
-    """Train on texts with a language each; every tenth text only calibrates."""
+def shares_of(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that occur in a text, and the share of its runs in each. Long texts are
+    counted piece by piece."""
+    data, counts = letters(text), np.zeros(BUCKETS, np.int64)
+    for at in range(0, len(data), PIECE_BYTES):
+        piece = data[at:at + PIECE_BYTES + max(ORDERS) - 1]
+        if len(piece) >= max(ORDERS):
+            counts += np.bincount(buckets(piece), minlength=BUCKETS)
+    found = np.flatnonzero(counts)
+    return found.astype(np.uint16), (counts[found] / (len(ORDERS) * len(data))).astype(np.float32)
+
+
+def train(texts: list[tuple[np.ndarray, np.ndarray]], langs: list[str], epochs: int = 4, rate: float = 20.0,
+          seed: int = 7) -> LanguageModel:
+    """Train on the bucket shares of texts with a language each; every tenth text only
+    calibrates. Without any text the model knows no language."""
     languages = tuple(sorted(set(langs)))
+    if not languages:
+        return LanguageModel((), np.zeros((BUCKETS, 0), np.float32), np.zeros(0))
     rng = np.random.default_rng(seed)
     embedding = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)
     output, bias = rng.normal(0, 0.1, (len(languages), DIMENSIONS)), np.zeros(len(languages))
-    rows = []
-    for text, lang in zip(texts, langs):
-        data = letters(text)
-        if len(data) >= max(ORDERS):
-            found, counts = np.unique(buckets(data), return_counts=True)
-            rows.append((found, (counts / (len(ORDERS) * len(data))).astype(np.float32), languages.index(lang)))
+    rows = [(found, shares, languages.index(lang)) for (found, shares), lang in zip(texts, langs) if len(found)]
     held, fitted = rows[::10], [r for i, r in enumerate(rows) if i % 10] or rows
     for epoch in range(epochs):
         for i in rng.permutation(len(fitted)):
@@ -118,21 +130,25 @@ def train(texts: list[str], langs: list[str], epochs: int = 4, rate: float = 20.
     return LanguageModel(languages, table, bias, float(temperature), float(threshold))
 
 
-def learn_languages(docs: DataFrame, rows: int = SAMPLE_ROWS, chars: int = SAMPLE_CHARS) -> LanguageModel:
-    """Train on a bounded sample of the rows with a ``lang``: whole short texts, and of
-    longer ones a passage at a place that the id decides."""
-    length = F.char_length(text_of())
-    start = F.pmod(F.xxhash64("doc_id"), F.greatest(length - chars, F.lit(0)) + 1).cast("int") + 1
-    sample = docs.where(F.col("lang").isNotNull() & (F.trim("text") != "")) \
-        .select("lang", F.xxhash64("doc_id").alias("order"), "doc_id") \
-        .orderBy("order", "doc_id").limit(rows)
-    texts = docs.join(F.broadcast(sample.select("doc_id").distinct()), "doc_id", "left_semi") \
-        .where(F.col("lang").isNotNull()) \
-        .select("lang", F.substring(text_of(), start, F.lit(chars)).alias("text"), F.xxhash64("doc_id").alias("order")) \
-        .orderBy("order", "text").limit(rows).collect()
-    if not texts:
-        raise ValueError("no row has a language to learn from")
-    return train([r["text"] for r in texts], [r["lang"] for r in texts])
+def _bucket_shares(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        shares = [shares_of(text) for text in batch["text"]]
+        yield pd.DataFrame({"lang": batch["lang"], "digest": batch["digest"], "found": [f.tobytes() for f, _ in shares],
+                            "shares": [s.tobytes() for _, s in shares]})
+
+
+def learn_languages(docs: DataFrame, rows: int = SAMPLE_ROWS) -> LanguageModel:
+    """Train on the whole texts of at most ``rows`` rows with a ``lang``, chosen by a hash of
+    the id. Tasks count the buckets of the texts; only these counts reach the trainer. Where no
+    row has a language, the model returns ``und`` for every text."""
+    labelled = docs.where(F.col("lang").isNotNull() & (F.trim("text") != ""))
+    picked = labelled.select("doc_id", F.xxhash64("doc_id").alias("order")).orderBy("order", "doc_id").limit(rows)
+    sample = labelled.join(F.broadcast(picked.select("doc_id").distinct()), "doc_id", "left_semi") \
+        .select("lang", "text", F.xxhash64("doc_id", "text").alias("digest")) \
+        .mapInPandas(_bucket_shares, "lang string, digest long, found binary, shares binary") \
+        .orderBy("digest", "lang").limit(rows).collect()
+    texts = [(np.frombuffer(r["found"], np.uint16), np.frombuffer(r["shares"], np.float32)) for r in sample]
+    return train(texts, [r["lang"] for r in sample])
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, reject: bool = True) -> DataFrame:

@@ -1,9 +1,12 @@
 """Removal of lines that many documents repeat, over levelled sorted runs of line hashes.
 
-Each batch of documents adds one sorted run (line hash, number of documents, largest
-document id). When ``fan_in`` runs stand on a level they are merged into one run of the
-next level, so that n batches leave about log(n) runs to look at. A batch is cleaned by
-merging its lines against the runs and dropping those that the runs mark as repeated.
+Each batch of documents is anti-joined with the sorted runs of earlier batches: lines that
+no run holds are new, all others only add to the count of a line that a run holds already.
+Both are written as one sorted run (line hash, number of documents, largest document id,
+whether an earlier run holds the line). When ``fan_in`` runs stand on a level they are merged
+into one run of the next level, so that n batches leave about log(n) runs to look at.
+Documents are cleaned by merging their lines against the runs and dropping those that the
+runs mark as repeated.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squadlens.llm.tables import load, text_of
-from squadlens.session import scratch_path
+from squadlens.session import scratch_path, shuffle_files_dropped
 
 ASCII_SPACE = " \t\n\u000b\f\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -39,7 +42,8 @@ def _hashes(key: Column) -> list[Column]:
 
 def _merge(runs: DataFrame) -> DataFrame:
     return runs.groupBy("line_a", "line_b").agg(F.sum("documents").alias("documents"),
-                                                F.max("keeper").alias("keeper"))
+                                                F.max("keeper").alias("keeper"),
+                                                F.bool_and("known").alias("known"))
 
 
 class LineRuns:
@@ -50,16 +54,30 @@ class LineRuns:
         self.levels: list[list[str]] = []
 
     def add(self, docs: DataFrame) -> None:
-        """Add one batch of documents (``doc_id``, ``text``) as a run."""
+        """Add one batch of documents (``doc_id``, ``text``) as a run.
+
+        Over all runs, every line is new (not ``known``) exactly once.
+        """
         keys = F.array_distinct(F.transform(lines_of(F.col("text")), line_key))
         run = docs.select(F.col("doc_id").alias("keeper"), F.explode(keys).alias("key")) \
             .where(F.char_length("key") >= self.min_length) \
-            .select(*_hashes(F.col("key")), "keeper", F.lit(1).cast("long").alias("documents"))
-        self._store(_merge(run), 0)
+            .select(*_hashes(F.col("key")), "keeper") \
+            .groupBy("line_a", "line_b").agg(F.count(F.lit(1)).alias("documents"), F.max("keeper").alias("keeper"))
+        if self.levels:
+            held = self._read().where(~F.col("known")).select("line_a", "line_b", F.lit(True).alias("held"))
+            run = run.join(held, ["line_a", "line_b"], "left")
+        else:
+            run = run.withColumn("held", F.lit(False))
+        self._store(run.select("line_a", "line_b", "documents", "keeper",
+                               F.coalesce("held", F.lit(False)).alias("known")), 0)
+
+    def _read(self) -> DataFrame:
+        return self.spark.read.parquet(*[path for level in self.levels for path in level])
 
     def _store(self, run: DataFrame, level: int) -> None:
         path = scratch_path(self.spark, f"line-run-{level}")
-        run.sortWithinPartitions("line_a", "line_b").write.parquet(path)
+        with shuffle_files_dropped(self.spark):
+            run.sortWithinPartitions("known", "line_a", "line_b").write.parquet(path)
         if level == len(self.levels):
             self.levels.append([])
         self.levels[level].append(path)
@@ -69,11 +87,10 @@ class LineRuns:
 
     def repeated(self, min_documents: int) -> DataFrame:
         """Lines found in at least ``min_documents`` documents, with the largest id."""
-        paths = [p for level in self.levels for p in level]
-        if not paths:
+        if not self.levels:
             raise ValueError("no batch has been added")
-        runs = self.spark.read.parquet(*paths)
-        return (runs if len(paths) == 1 else _merge(runs)).where(F.col("documents") >= min_documents)
+        runs = self._read() if sum(map(len, self.levels)) == 1 else _merge(self._read())
+        return runs.where(F.col("documents") >= min_documents).drop("known")
 
 
 def drop_repeated_lines(docs: DataFrame, runs: LineRuns, min_documents: int = MIN_DOCUMENTS) -> DataFrame:

@@ -24,7 +24,6 @@ from squadlens.llm.tables import bound, crc32_of_id, load, text_of
 
 #: Labelled documents of each class that the lexicon is learned from, at most.
 SAMPLE = {1: 2000, 0: 6000}
-MAX_ENTRIES = 2000
 STEM_LENGTHS = range(3, 9)
 MIN_WEIGHT = 3.0
 
@@ -107,8 +106,8 @@ def _count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def labelled_sample(docs: DataFrame, labels: DataFrame, sizes: dict[int, int] = SAMPLE) -> DataFrame:
     """Texts with labels: a bounded number of each class, chosen by a hash of the id.
 
-    Of documents that share their smallest five-word run, which near copies do, one
-    stays, so that no group of copies passes for many witnesses.
+    Of documents that share their smallest five-word run, which near copies do, the first
+    by text stays, so that no group of copies passes for many witnesses.
     """
     known = labels.where(F.col("doc_id").isNotNull()).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     picked = None
@@ -119,14 +118,15 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, sizes: dict[int, int] =
     smallest = bound(words, lambda w: F.array_min(F.transform(
         F.sequence(F.lit(1), F.greatest(F.size(w) - 4, F.lit(1))), lambda at: F.xxhash64(F.slice(w, at, 5)))))
     return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id") \
-        .select("toxic", "text", smallest.alias("smallest")).dropDuplicates(["toxic", "smallest"])
+        .select("toxic", text_of().alias("text"), smallest.alias("smallest")) \
+        .groupBy("toxic", "smallest").agg(F.min("text").alias("text"))
 
 
 def learn_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
     """Learn entries, weights and calibration from labelled documents.
 
     An entry is taken when more toxic documents hold it than chance explains for any of
-    the candidates. Where nothing can be learned, for want of labels of both classes or of
+    the candidates; all that pass are taken, and the size of the sample bounds their number. Where nothing can be learned, for want of labels of both classes or of
     entries, the lexicon is empty and all scores are 0: no text is known to be toxic.
     """
     sample = labelled_sample(docs, labels).select("toxic", "text").persist()
@@ -144,7 +144,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame) -> Lexicon:
         (1 - share) / (1 - base))).otherwise(0.0)
     best = terms.select("term", weight.alias("weight"), surprise.alias("surprise")) \
         .where((F.col("weight") >= MIN_WEIGHT) & (F.col("surprise") >= math.log(300 * (toxic + clean)) + 3)) \
-        .orderBy(F.desc("surprise"), "term").limit(MAX_ENTRIES).collect()
+        .orderBy("term").collect()
     if not best:
         sample.unpersist()
         return NOTHING_LEARNED

@@ -358,3 +358,22 @@ def test_token_files_round_trip(spark, docs, none, texts, tmp_path):
         start += len(ids) // 4
     token_files.write_token_files(none, str(tmp_path / "none"), VOCABULARY)
     assert token_files.read_token_files(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_every_line_is_new_in_one_run_only(spark, docs, texts):
+    runs = line_runs.LineRuns(spark, min_length=1, fan_in=3)
+    for batch in range(5):  # the first three runs become one of the next level
+        runs.add(docs.where(docs.doc_id % 5 == batch))
+    assert [len(level) for level in runs.levels] == [2, 1]
+    new = runs._read().where("not known")
+    lines = {line_key for _, t in texts for x in (t or "").split("\n")
+             if (line_key := re.sub("[A-Z]", lambda m: m[0].lower(), x.strip(" \t\n\v\f\r")))}
+    assert new.count() == new.select("line_a", "line_b").distinct().count() == len(lines)
+
+
+def test_no_language_is_known_without_labels(docs, none):
+    from pyspark.sql import functions as F
+    for labelled in (none.withColumn("lang", F.lit("xx")), docs.withColumn("lang", F.lit(None).cast("string"))):
+        model = languages.learn_languages(labelled)
+        assert {r.language for r in languages.identify_languages(docs, model).collect()} == {"und"}
+        assert languages.identify_languages(none, model).count() == 0
