@@ -349,7 +349,7 @@ def _clean(col: F.Column) -> F.Column:
 
 
 def class_moments(frame: DataFrame, features: list[str], label: str, clean: bool) -> DataFrame:
-    """Per feature and label class: non-null count, mean and population variance.
+    """Per feature and label class: non-null count, mean and, with ``clean``, population variance.
 
     Features are packed into vectors and reduced per class by the vectorized
     ``Summarizer`` (one aggregate instead of hundreds), then the per-class vectors are
@@ -361,11 +361,10 @@ def class_moments(frame: DataFrame, features: list[str], label: str, clean: bool
     present = [(F.lit(1.0) if clean else F.when(_dbl(c(f)).isNull() | F.isnan(_dbl(c(f))), F.lit(0.0))
                 .otherwise(F.lit(1.0))) for f in features]
     packed = frame.select(c(label).alias("__y"), F.array(*vals).alias("__x"), F.array(*present).alias("__p"))
-    packed = packed.select("__y", array_to_vector("__x").alias("__x"), array_to_vector("__p").alias("__p"),
-                           array_to_vector(F.transform("__x", lambda v: v * v)).alias("__x2"))
+    packed = packed.select("__y", array_to_vector("__x").alias("__x"), array_to_vector("__p").alias("__p"))
     sums = packed.groupBy("__y").agg(
         Summarizer.sum(c("__x")).alias("__s"), Summarizer.sum(c("__p")).alias("__c"),
-        Summarizer.sum(c("__x2")).alias("__q"))
+        Summarizer.variance(c("__x")).alias("__q"))
     sums = sums.select("__y", vector_to_array("__s").alias("__s"), vector_to_array("__c").alias("__c"),
                        vector_to_array("__q").alias("__q"))
     names = F.array(*[F.lit(f) for f in features])
@@ -373,7 +372,7 @@ def class_moments(frame: DataFrame, features: list[str], label: str, clean: bool
     n, s_, q = (F.element_at(c(x), c("__i") + 1) for x in ("__c", "__s", "__q"))
     mean = F.when(n > 0, s_ / n)
     return long.select("__y", "feature", n.cast("long").alias("n"), mean.alias("m"),
-                       F.when(n > 0, F.greatest(F.lit(0.0), q / n - mean * mean)).alias("v"))
+                       (F.when(n > 0, q * (n - 1) / n) if clean else F.lit(None).cast("double")).alias("v"))
 
 
 def anova_f_frame(frame: DataFrame, features: list[str] = FEATURES, label: str = "label",

@@ -10,20 +10,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as TY
 
+from squadlens.session import stored
 
-def read_stats_csv(spark: SparkSession, path: str, sep: str = ";", encoding: str | None = None) -> DataFrame:
-    """Read a delimited statistics extract with a header.
 
-    Without an explicit encoding the file is checked for valid UTF-8 first (one
-    distributed boolean aggregate over the raw lines); if any line is invalid it is read
-    as Latin-1, which decodes every byte.
+def read_delimited(spark: SparkSession, path: str, schema: TY.StructType, sep: str = ";") -> DataFrame:
+    """Read delimited text files of mixed encoding and lose no line.
+
+    A file whose bytes are all valid UTF-8 is read as such, any other as Latin-1. A record is
+    one line; text may stand in quotes, and an unquoted empty field is a missing value. Each
+    line but the header gives a row with its ``file``, ``encoding``, ``text`` as decoded,
+    ``record`` with the columns of ``schema``, and ``reason``: why the line cannot be used, or
+    null. All lines of a file without the expected header are unusable. Folders named
+    ``column=value`` add that column.
     """
-    if encoding is None:
-        lines = spark.read.text(path)
-        ok = lines.agg(F.bool_and(F.is_valid_utf8(F.col("value"))).alias("ok")).first()
-        encoding = "UTF-8" if ok is None or ok["ok"] is None or ok["ok"] else "ISO-8859-1"
-    return spark.read.option("header", True).option("sep", sep).option("encoding", encoding) \
-        .option("inferSchema", True).csv(path)
+    lines = spark.read.text(path, lineSep="\n").withColumn("file", F.col("_metadata.file_path"))
+    header = F.translate("value", '"\r\ufeff', "") == sep.join(schema.names)
+    # As a stored table its size is known, so that Spark broadcasts it only while it is small.
+    files = stored(lines.groupBy("file").agg(F.bool_and(F.is_valid_utf8("value")).alias("utf8"),
+                                             F.bool_or(header).alias("headed")), "text-files")
+    text = F.when(F.col("utf8"), F.col("value")).otherwise(F.decode(F.col("value").cast("binary"), "ISO-8859-1"))
+    names = TY.StructType([TY.StructField(x, TY.StringType()) for x in [*schema.names, "__damaged"]])
+    fields = F.from_csv("text", names.simpleString()[len("struct<"):-1].replace(":", " "), {
+        **{k: str(v).lower() for k, v in _TEXT_FORMAT.items() if k != "header"}, "sep": sep, "mode": "PERMISSIVE",
+        "columnNameOfCorruptRecord": "__damaged", "nullValue": uuid.uuid4().hex, "emptyValue": ""})
+    split = lines.where(~header).join(files, "file") \
+        .withColumn("text", F.rtrim(text, F.lit("\r"))).withColumn("fields", fields)
+    field = {f.name: F.col("fields").getField(f.name) for f in schema}
+    misfits = [F.when(field[f.name].isNotNull() & field[f.name].try_cast(f.dataType).isNull(),
+                      F.concat(F.lit(f"{f.name} is not {f.dataType.simpleString()}: "), field[f.name]))
+               for f in schema if not isinstance(f.dataType, TY.StringType)]
+    reason = F.coalesce(F.when(~F.col("headed"), "unexpected header"),
+                        F.when(F.col("fields").isNull() | F.col("fields.__damaged").isNotNull(), "wrong number of fields"),
+                        *misfits)
+    record = F.struct(*[field[f.name].try_cast(f.dataType).alias(f.name) for f in schema])
+    return split.select(*[x for x in lines.columns if x != "value"],
+                        F.when(F.col("utf8"), "utf-8").otherwise("latin-1").alias("encoding"),
+                        "text", reason.alias("reason"), record.alias("record"))
 
 
 def stack_extracts(extracts: Sequence[DataFrame], tags: Sequence[dict] | None = None) -> DataFrame:
