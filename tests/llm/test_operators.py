@@ -237,17 +237,26 @@ def test_licence_notices(spark):
         (1, 1, "Apache-2.0", 1.0), (2, 0, "CC-BY-NC-4.0", 1.0)}
 
 
+def test_licences_of_no_documents_and_of_documents_with_other_columns(spark):
+    schema = "doc_id long, text string, license int, dice string"
+    docs = spark.createDataFrame([(1, "Released under the MIT License.", 7, "x"), (None, None, None, None)], schema)
+    assert [(r.doc_id, r.license) for r in licenses.scan_licenses(docs).collect()] == [(1, "MIT")]
+    assert licenses.scan_licenses(docs.limit(0)).count() == 0
+
+
 def test_licence_notices_across_lines_and_within_lines(spark):
     wording = {name: text for name, text in licenses.TEMPLATES}  # the last, longest one of each licence
     wrapped = lambda name, mark: "\n".join(mark + x for x in textwrap.wrap(wording[name], 60))
     rows = [(1, "import os\n" + wrapped("GPL-3.0", "# ")), (2, wrapped("GPL-2.0", " * ")), (3, wrapped("MIT", "")),
             (4, "Copyright 2020 Ann Lee. Released under the MIT License."), (5, wrapped("BSD-2-Clause", "")),
             (6, wrapped("BSD-3-Clause", "// ").replace("the copyright holder", "Ann Lee")),
-            (7, "Released under the MIT License. Licensed under CC BY 4.0.\nReleased under the MIT License.")]
+            (7, "Released under the MIT License. Licensed under CC BY 4.0.\nReleased under the MIT License."),
+            (8, wrapped("ISC", "; ")), (9, wrapped("EPL-2.0", " * ")), (10, "x\n" + wrapped("Unlicense", "# "))]
     found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id, r.line, r.license) for r in found) == [
         (1, 1, "GPL-3.0"), (2, 0, "GPL-2.0"), (3, 0, "MIT"), (4, 0, "MIT"), (5, 0, "BSD-2-Clause"),
-        (6, 0, "BSD-3-Clause"), (7, 0, "CC-BY-4.0"), (7, 0, "MIT"), (7, 1, "MIT")]
+        (6, 0, "BSD-3-Clause"), (7, 0, "CC-BY-4.0"), (7, 0, "MIT"), (7, 1, "MIT"),
+        (8, 0, "ISC"), (9, 0, "EPL-2.0"), (10, 1, "Unlicense")]
     assert [r.notice for r in found if r.doc_id == 4] == ["released under the mit license"]
 
 
