@@ -254,9 +254,28 @@ EVENT_COLUMNS = ["injury_id", "player_id", "player_name", "injury_date", "return
                  "injury_category", "severity", "season", "league", "team"]
 
 
-def match_reports(parsed: DataFrame, players: DataFrame) -> DataFrame:
-    """Inner join on the name key; a report matching namesakes yields one event each."""
-    j = parsed.join(player_keys(players), "name_key", "inner")
+EVENTS_PER_TASK = 500_000
+
+
+def event_parts(parsed: DataFrame, players: DataFrame) -> int:
+    """In how many parts to match the reports so that each yields about ``EVENTS_PER_TASK``
+    events. Namesakes multiply: a task may match far more events than it reads reports."""
+    reports = parsed.groupBy("name_key").agg(F.count(F.lit(1)).alias("reports"))
+    namesakes = player_keys(players).groupBy("name_key").agg(F.count(F.lit(1)).alias("players"))
+    events = reports.join(namesakes.hint("merge"), "name_key").agg(F.sum(c("reports") * c("players"))).first()[0]
+    return 1 + (events or 0) // EVENTS_PER_TASK
+
+
+def match_reports(parsed: DataFrame, players: DataFrame, parts: int | None = None) -> DataFrame:
+    """Inner join on the name key; a report matching namesakes yields one event each.
+
+    With ``parts`` both sides are dealt into so many parts by name and merged there, so that
+    writing the events takes little memory per task and neither side passes through the driver.
+    """
+    keys = player_keys(players)
+    if parts is not None:
+        parsed, keys = parsed.repartition(parts, "name_key"), keys.repartition(parts, "name_key").hint("merge")
+    j = parsed.join(keys, "name_key", "inner")
     return j.select(F.xxhash64(c("report_id"), c("player_id")).alias("injury_id"), "player_id",
                     c("stored_name").alias("player_name"), "injury_date", "return_date",
                     c("days_out").cast("int").alias("days_out"), c("injury").alias("injury_type"),
@@ -296,7 +315,7 @@ def ingest_injury_reports(spark: SparkSession, data_dir: str, out_dir: str | Non
     parsed = stored(parse_reports(reports, season), "parsed-reports")
     base = (out_dir or scratch_path(spark, "injury_ingest")).rstrip("/")
     match_rate_frame(parsed, players).write.mode("overwrite").json(f"{base}/match_rate")
-    events = match_reports(parsed, players)
+    events = match_reports(parsed, players, event_parts(parsed, players))
     write_partitioned(events, f"{base}/injury_events", "season")
     return spark.read.parquet(f"{base}/injury_events").select(*EVENT_COLUMNS)
 

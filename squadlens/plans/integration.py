@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squadlens.functions.scoring import c
-from squadlens.plans.ingest import (ingest_season_stats_frame, injury_integration_report_frame, match_reports,
-                                    parse_reports, split_season_stats)
+from squadlens.plans.ingest import (event_parts, ingest_season_stats_frame, injury_integration_report_frame,
+                                    match_reports, parse_reports, split_season_stats)
 from squadlens.plans.injuries import AS_OF, injury_summary_frame, refresh_risk_dashboard, upsert_summary
 from squadlens.session import scratch_path, stored
 from squadlens.sources import tables as T
@@ -21,7 +21,7 @@ def load_events(reports: DataFrame, players: DataFrame, path: str) -> tuple[Data
     """Parse reports of all seasons, match them and write the events to ``path``, in place of
     any stored there before. Returns the parsed reports and the events as written."""
     parsed = stored(parse_reports(reports, season=None), "parsed-reports")
-    write_partitioned(match_reports(parsed, players), path, "season")
+    write_partitioned(match_reports(parsed, players, event_parts(parsed, players)), path, "season")
     return parsed, players.sparkSession.read.parquet(path)
 
 

@@ -7,7 +7,8 @@ from decimal import Decimal
 import pytest
 
 from squadlens.functions.injury_text import title_name_key
-from squadlens.plans.integration import integrate_injury_extracts, season_dashboard
+from squadlens.plans import ingest
+from squadlens.plans.integration import integrate_injury_extracts, load_events, season_dashboard
 from squadlens.plans.ingest import match_reports, parse_reports
 from squadlens.sources import tables as T
 
@@ -49,6 +50,19 @@ def test_reports_are_parsed_and_matched(spark, players):
     assert got.select("injury_id").distinct().count() == len(events) == 7
 
 
+def test_events_of_many_namesakes_are_written_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "EVENTS_PER_TASK", 100, raising=False)
+    # Invented players and reports: 40 names, each with 4 players and 10 reports.
+    names = [f"Ana Lund{i}" for i in range(40)]
+    players = spark.createDataFrame([(i, names[i % 40], "Reds", "L1") for i in range(160)], "player_id long, player_name string, team string, league string")
+    reports = spark.createDataFrame([(name, "23/24", "Knock", "Jun 1, 2023", None, f"{d} days", "L1", EXTRACTED)
+                                     for name in names for d in range(1, 11)], REPORT)
+    _, events = load_events(reports, players, str(tmp_path / "events"))
+    assert events.count() == events.select("injury_id").distinct().count() == 1600
+    # More parts than the shuffle partitions that the reports alone would fill.
+    assert len(events.inputFiles()) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _stored_summary(spark, folder, players, rows):
     players.write.parquet(T.table_path(folder, T.PLAYERS))
     schema = ", ".join(f"{name} {kind}" for name, kind in T.TABLE_CONTRACTS[T.SUMMARY])
