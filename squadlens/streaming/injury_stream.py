@@ -25,7 +25,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as TY
 from pyspark.sql.streaming import StreamingQuery
 
-from squadlens.plans.ingest import EVENT_COLUMNS, REPORT_COLUMNS, TARGET_SEASON, match_reports, parse_reports
+from squadlens.plans.ingest import (EVENT_COLUMNS, REPORT_COLUMNS, TARGET_SEASON, event_parts, match_reports,
+                                    parse_reports)
+from squadlens.session import stored
+from squadlens.sources.files import write_partitioned
 
 REPORT_SCHEMA = TY.StructType([
     TY.StructField("player_name", TY.StringType()), TY.StructField("season_injured", TY.StringType()),
@@ -50,17 +53,29 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def append_new_events(batch: DataFrame, players: DataFrame, events_path: str,
-                      season: str = TARGET_SEASON) -> None:
-    """Parse and match one micro-batch and append the events not stored yet."""
+def new_events(batch: DataFrame, players: DataFrame, events_path: str, season: str = TARGET_SEASON) -> DataFrame:
+    """Parse and match one micro-batch; the events not stored yet.
+
+    Reports, players and stored ids are merged between the tasks. Broadcasts would pass
+    through the driver again in every batch.
+    """
     spark = batch.sparkSession
     reports = batch.dropDuplicates(REPORT_COLUMNS)
-    events = match_reports(parse_reports(reports, season), players).select(*EVENT_COLUMNS)
+    parsed = stored(parse_reports(reports, season), "parsed-reports")
+    parts = event_parts(parsed, players)
+    events = match_reports(parsed, players, parts).select(*EVENT_COLUMNS)
     if _path_exists(spark, events_path):
         # Events of a batch all fall in one season, which is one partition of the table.
         known = read_events(spark, events_path).filter(F.col("season") == season).select("injury_id")
-        events = events.join(known, "injury_id", "left_anti")
-    events.write.mode("append").partitionBy("season").parquet(events_path)
+        events, known = (x.repartition(parts, "injury_id") for x in (events, known))
+        events = events.join(known.hint("merge"), "injury_id", "left_anti")
+    return events
+
+
+def append_new_events(batch: DataFrame, players: DataFrame, events_path: str,
+                      season: str = TARGET_SEASON) -> None:
+    """Append the events of one micro-batch that are not stored yet."""
+    write_partitioned(new_events(batch, players, events_path, season), events_path, "season", "append")
 
 
 def start_injury_stream(spark: SparkSession, landing_dir: str, players: DataFrame, events_path: str,
