@@ -22,7 +22,7 @@ def test_gini_equals_pairwise_definition(spark, rows):
     df = spark.createDataFrame([(i, t, m) for i, (t, m) in enumerate(rows)],
                                "player_id long, team string, minutes_played int")
     got = {r["team"]: r["gini"] for r in W.team_gini_frame(df).collect()}
-    teams = {t for t, m in rows if m is not None}
+    teams = {t for t, _ in rows}
     assert set(got) == teams
     for team in teams:
         xs = [m for t, m in rows if t == team and m is not None]
