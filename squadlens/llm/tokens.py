@@ -3,15 +3,53 @@
 from __future__ import annotations
 
 import re
+import struct
 from collections.abc import Iterable
 from functools import lru_cache
 
 END_OF_TEXT = 0
 CACHED_WORDS = 600_000
 #: A space between other white space: there the vocabulary's pattern does not part words.
-RUN_OF_SPACE = re.compile(r"\s (?:\s|\Z)")
+RUN_OF_SPACE = re.compile(r" (?<=\s )(?:\s|\Z)")
 #: Letters, then marks: the pattern always parts these, so that "word," needs no own entry.
-_WORD_AND_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]+)")
+_WORD_AND_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+#: A byte-level vocabulary writes printable bytes as themselves and the others, in order, as
+#: the characters from 256 on.
+_LETTER_OF_BYTE = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
+
+class _Words(dict):
+    """The ids of words that all follow ``lead``; a new word is encoded when first asked for.
+
+    A word of letters needs no parting, so it goes straight to the vocabulary's model. Others
+    are put together from known parts where the pattern surely parts them.
+    """
+
+    def __init__(self, tokenizer, lead: str, bare: _Words | None = None):
+        super().__init__()
+        self._tokenizer, self._model, self._lead = tokenizer, tokenizer.model, lead
+        self._letters_of_lead = lead.translate(_LETTER_OF_BYTE)
+        self._bare = self if bare is None else bare
+
+    def __missing__(self, word: str) -> bytes:
+        found = None if word.isascii() and word.isalpha() else _WORD_AND_MARKS.fullmatch(word)
+        if found and found[2]:
+            ids = self[found[1]] + self._bare[found[2]]
+        elif found or word.isascii() and word.isalpha():
+            letters = word if word.isascii() else word.encode("utf-8").decode("latin-1").translate(_LETTER_OF_BYTE)
+            ids = packed([token.id for token in self._model.tokenize(self._letters_of_lead + letters)])
+        elif "\n" in word and (lines := word.split("\n")) == word.split():
+            ids = self[lines[0]] + b"".join([self._bare["\n"] + self._bare[line] for line in lines[1:]])
+        else:
+            ids = packed(self._tokenizer.encode(self._lead + word, add_special_tokens=False).ids)
+        self[word] = ids
+        return ids
+
+
+def packed(ids: list[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit numbers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class WordEncoder:
@@ -27,36 +65,23 @@ class WordEncoder:
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(path)
         self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._words: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        import numpy as np
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
-
-    def _learn(self, words: list[str]) -> None:
-        for at in range(0, len(words), 20_000):
-            part = words[at:at + 20_000]
-            self._words.update(zip(part, self._encode([f" {w}" for w in part])))
+        self._first = _Words(self._tokenizer, "")
+        self._words = _Words(self._tokenizer, " ", self._first)
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text; none for a missing or empty one."""
-        texts = [t or "" for t in texts]
-        parted = [None if RUN_OF_SPACE.search(t) or any(s in t for s in self._special) else t.split(" ") for t in texts]
-        whole = [t for t, words in zip(texts, parted) if words is None]
-        heads = [words[0] for words in parted if words is not None]
-        if len(self._words) > CACHED_WORDS:
+        if len(self._words) + len(self._first) > CACHED_WORDS:
             self._words.clear()
-        known = self._words
-        new = list({w for words in parted if words is not None for w in words[1:] if w not in known})
-        parts = {w: m.groups() for w in new if (m := _WORD_AND_MARKS.fullmatch(w))}
-        self._learn([w for w in new if w not in parts] + list({p[0] for p in parts.values()} - known.keys()))
-        marks = list({p[1] for p in parts.values()})
-        marks = dict(zip(marks, self._encode(marks)))
-        known.update((w, known[word] + marks[mark]) for w, (word, mark) in parts.items())
-        wholes, firsts = iter(self._encode(whole)), iter(self._encode(heads))
-        return [next(wholes) if words is None else next(firsts) + b"".join([known[w] for w in words[1:]])
-                for words in parted]
+            self._first.clear()
+        out = []
+        for text in texts:
+            text = text or ""
+            if RUN_OF_SPACE.search(text) or any(s in text for s in self._special):
+                out.append(packed(self._tokenizer.encode(text, add_special_tokens=False).ids))
+            else:
+                first, *words = text.split(" ")
+                out.append(self._first[first] + b"".join(map(self._words.__getitem__, words)))
+        return out
 
 
 @lru_cache(maxsize=2)

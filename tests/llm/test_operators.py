@@ -15,7 +15,7 @@ import pytest
 from squadlens.llm import (decontamination, fingerprints, languages, licenses, line_runs, packing, shingle_join,
                            suffix_runs, token_files, toxicity)
 from squadlens.llm.components import components
-from squadlens.llm.tokens import encoder
+from squadlens.llm.tokens import WordEncoder, encoder
 
 VOCABULARY = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 needs_vocabulary = pytest.mark.skipif(not os.path.exists(VOCABULARY), reason="TOKENIZER_DIR names no vocabulary")
@@ -344,6 +344,21 @@ def test_word_encoder_equals_the_library():
     assert encoder(VOCABULARY).encode(texts) == want
 
 
+@needs_vocabulary
+def test_words_of_letters_are_not_parted_again():
+    words, parted = WordEncoder(VOCABULARY), []
+
+    class Recorded:
+        def encode(self, text, **options):
+            parted.append(text)
+            return words._tokenizer.encode(text, **options)
+
+    words._words._tokenizer = words._first._tokenizer = Recorded()
+    text = "Willow oak,\nelm hazel, Bär,\nElm"
+    assert words.encode([text]) == encoder(VOCABULARY).encode([text])
+    assert sorted(parted) == ["\n", ","]
+
+
 def test_shards_round_trip():
     rng = np.random.default_rng(1)
     for ids in (rng.zipf(1.3, 200_000) % 50_257, np.zeros(10), np.arange(50_257), np.zeros(0), rng.integers(0, 9, 65)):
