@@ -242,12 +242,12 @@ def link_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
         .where("before is not null or after is not null").select("token", "doc_id")
     near = stored(near, "rare-tokens")
 
-    def candidates(rows: DataFrame, neighbours: bool) -> DataFrame:
-        # Neighbours under each n-gram are others, so that a few of them connect a whole group.
-        order = [F.xxhash64("token", "doc_id")] if neighbours else ["n", "doc_id"]
+    def candidates(rows: DataFrame, neighbours: int) -> DataFrame:
+        # Neighbours under each n-gram and in each search are others, so that a few connect a whole group.
+        order = [F.xxhash64(F.lit(neighbours), "token", "doc_id")] if neighbours else ["n", "doc_id"]
         pairs = rows.join(nodes.select("doc_id", "n", "counts"), "doc_id") \
             .repartition("token").sortWithinPartitions("token", *order) \
-            .mapInPandas(_tree_join(percent, neighbours), "a long, b long").distinct()
+            .mapInPandas(_tree_join(percent, neighbours > 0), "a long, b long").distinct()
         return stored(verified(pairs, docs, words, percent), "links")
 
     def unconnected(roots: DataFrame) -> DataFrame:
@@ -258,9 +258,9 @@ def link_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
             .where("low < high").select("token")
         return rooted.join(several, "token", "left_semi")
 
-    roots = components(candidates(near.select("token", "doc_id", F.col("doc_id").alias("root")), neighbours=True))
+    roots = components(candidates(near.select("token", "doc_id", F.col("doc_id").alias("root")), neighbours=1))
     # Neighbours once more, as the first links leave large groups in a few parts; then all pairs.
-    for neighbours in (True, False):
+    for neighbours in (2, 0):
         more = candidates(unconnected(roots), neighbours)
         roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
 

@@ -104,6 +104,22 @@ def test_similarity_join_loses_no_link(docs, none, texts, words, percent):
     assert shingle_join.link_documents(none).count() == 0
 
 
+def test_each_search_of_the_similarity_join_compares_other_neighbours(spark, monkeypatch):
+    # Made-up texts that share a passage and are just too different to link.
+    passage = " ".join(f"common{i}" for i in range(369))
+    texts = [(d, passage + "".join(f" own{d}x{i}" for i in range(34))) for d in range(60)]
+    searches, verified = [], shingle_join.verified
+
+    def recorded(pairs, *others):
+        searches.append({(r.a, r.b) for r in pairs.collect()})
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(shingle_join, "verified", recorded)
+    got = shingle_join.link_documents(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert all(r.component_id == r.doc_id for r in got)
+    assert searches[0] and searches[1] - searches[0]
+
+
 def test_count_tree_keeps_every_pair_that_can_link():
     rng = np.random.default_rng(5)
     sets = [set(rng.integers(0, 300, rng.integers(1, 200)).tolist()) for _ in range(150)]
