@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 import re
-import struct
+import sys
+from array import array
 from collections.abc import Iterable
 from functools import lru_cache
 
 END_OF_TEXT = 0
-CACHED_WORDS = 600_000
+CACHED_WORDS = 1_000_000
 #: A space between other white space: there the vocabulary's pattern does not part words.
 RUN_OF_SPACE = re.compile(r" (?<=\s )(?:\s|\Z)")
 #: Letters, then marks: the pattern always parts these, so that "word," needs no own entry.
 _WORD_AND_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+#: The same inside a text: a mark between a letter and a space, a line's end between letters.
+_MARK = re.compile(r"[,.:;!?](?= )(?<=[A-Za-zÀ-ÖØ-öø-ÿ].)")
+_END_OF_LINE = re.compile(r"\.\n(?=[A-Za-zÀ-ÖØ-öø-ÿ])(?<=[A-Za-zÀ-ÖØ-öø-ÿ]\.\n)")
+_JOINED = "\0"
 _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 #: A byte-level vocabulary writes printable bytes as themselves and the others, in order, as
 #: the characters from 256 on.
@@ -23,7 +28,8 @@ class _Words(dict):
     """The ids of words that all follow ``lead``; a new word is encoded when first asked for.
 
     A word of letters needs no parting, so it goes straight to the vocabulary's model. Others
-    are put together from known parts where the pattern surely parts them.
+    are put together from known parts where the pattern surely parts them. ``_JOINED`` before a
+    word says that nothing leads it.
     """
 
     def __init__(self, tokenizer, lead: str, bare: _Words | None = None):
@@ -33,11 +39,14 @@ class _Words(dict):
         self._bare = self if bare is None else bare
 
     def __missing__(self, word: str) -> bytes:
-        found = None if word.isascii() and word.isalpha() else _WORD_AND_MARKS.fullmatch(word)
-        if found and found[2]:
+        if word.isascii() and word.isalpha():
+            ids = packed([token.id for token in self._model.tokenize(self._letters_of_lead + word)])
+        elif word[:1] == _JOINED:
+            ids = self._bare[word[1:]]
+        elif (found := _WORD_AND_MARKS.fullmatch(word)) and found[2]:
             ids = self[found[1]] + self._bare[found[2]]
-        elif found or word.isascii() and word.isalpha():
-            letters = word if word.isascii() else word.encode("utf-8").decode("latin-1").translate(_LETTER_OF_BYTE)
+        elif found:
+            letters = word.encode("utf-8").decode("latin-1").translate(_LETTER_OF_BYTE)
             ids = packed([token.id for token in self._model.tokenize(self._letters_of_lead + letters)])
         elif "\n" in word and (lines := word.split("\n")) == word.split():
             ids = self[lines[0]] + b"".join([self._bare["\n"] + self._bare[line] for line in lines[1:]])
@@ -49,7 +58,10 @@ class _Words(dict):
 
 def packed(ids: list[int]) -> bytes:
     """Ids as little-endian unsigned 32-bit numbers."""
-    return struct.pack(f"<{len(ids)}I", *ids)
+    numbers = array("I", ids)
+    if sys.byteorder == "big":
+        numbers.byteswap()
+    return numbers.tobytes()
 
 
 class WordEncoder:
@@ -64,7 +76,7 @@ class WordEncoder:
     def __init__(self, path: str):
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(path)
-        self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._whole = [_JOINED, *(token.content for token in self._tokenizer.get_added_tokens_decoder().values())]
         self._first = _Words(self._tokenizer, "")
         self._words = _Words(self._tokenizer, " ", self._first)
 
@@ -76,9 +88,10 @@ class WordEncoder:
         out = []
         for text in texts:
             text = text or ""
-            if RUN_OF_SPACE.search(text) or any(s in text for s in self._special):
+            if RUN_OF_SPACE.search(text) or any(s in text for s in self._whole):
                 out.append(packed(self._tokenizer.encode(text, add_special_tokens=False).ids))
             else:
+                text = _END_OF_LINE.sub(f" {_JOINED}.\n {_JOINED}", _MARK.sub(rf" {_JOINED}\g<0>", text))
                 first, *words = text.split(" ")
                 out.append(self._first[first] + b"".join(map(self._words.__getitem__, words)))
         return out

@@ -375,6 +375,20 @@ def test_words_of_letters_are_not_parted_again():
     assert sorted(parted) == ["\n", ","]
 
 
+@needs_vocabulary
+def test_marks_after_words_need_no_entries_of_their_own():
+    from tokenizers import Tokenizer
+    whole, words, rng = Tokenizer.from_file(VOCABULARY), WordEncoder(VOCABULARY), random.Random(8)
+    texts = ["".join(rng.choices([" ", " ", "\n", ".\n", "Oak", "é", ".", ",", "!", "'s", "7", "\0"], k=12))
+             for _ in range(3000)]
+    want = [np.array(e.ids, "<u4").tobytes() for e in whole.encode_batch(texts, add_special_tokens=False)]
+    assert words.encode(texts) == want
+    words = WordEncoder(VOCABULARY)
+    words.encode(["Oak elm, ash. elm. ash, elm! ash.\nElm, oak"])
+    assert {word for word in words._words if word.isalpha()} == {"elm", "ash", "oak"}
+    assert not any(word[:1].isalpha() and not word.isalpha() for word in words._words)
+
+
 def test_shards_round_trip():
     rng = np.random.default_rng(1)
     for ids in (rng.zipf(1.3, 200_000) % 50_257, np.zeros(10), np.arange(50_257), np.zeros(0), rng.integers(0, 9, 65)):
