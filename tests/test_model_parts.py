@@ -4,6 +4,7 @@ merged feature rows, each on small rows built here."""
 
 import itertools
 import math
+import time
 
 import numpy as np
 import pandas as pd
@@ -83,6 +84,32 @@ def test_tree_shap_batches_agree_with_single_rows():
     assert np.allclose(together, alone, atol=1e-12)
 
 
+def test_tree_shap_of_a_large_tree_is_quick_and_exact():
+    """A made-up full tree of depth 12 (4,096 leaves) with a feature drawn for every split."""
+    rng = np.random.default_rng(5)
+    inner, size = 2 ** 12 - 1, 2 ** 13 - 1
+    stats = np.zeros((size, 2))
+    stats[inner:] = rng.integers(0, 9, size=(size - inner, 2)) + [1, 0]
+    for i in range(inner - 1, -1, -1):
+        stats[i] = stats[2 * i + 1] + stats[2 * i + 2]
+    ids = np.arange(size)
+    is_inner = ids < inner
+    nodes = pd.DataFrame({"treeID": 0, "id": ids, "leftChild": np.where(is_inner, 2 * ids + 1, -1),
+                          "rightChild": np.where(is_inner, 2 * ids + 2, -1),
+                          "featureIndex": np.where(is_inner, rng.integers(0, 40, size), -1),
+                          "threshold": rng.normal(size=size), "stats": list(stats)})
+    x = rng.normal(size=(1000, 40))
+    start = time.process_time()
+    forest = treeshap.compile_forest(nodes)
+    got = treeshap.shap_values(x, forest, 40)
+    assert time.process_time() - start < 10
+    at = np.zeros(len(x), dtype=int)
+    for _ in range(12):
+        goes_left = x[np.arange(len(x)), nodes["featureIndex"].to_numpy()[at]] <= nodes["threshold"].to_numpy()[at]
+        at = 2 * at + np.where(goes_left, 1, 2)
+    assert np.allclose(forest["expected"] + got.sum(axis=1), stats[at, 1] / stats[at].sum(axis=1), atol=1e-9)
+
+
 def test_test_quotas_follow_class_shares():
     assert M.test_quotas({0: 95, 1: 5}) == {0: 19, 1: 1}
     assert sum(M.test_quotas({0: 1001, 1: 37}).values()) == math.ceil(0.2 * 1038)
