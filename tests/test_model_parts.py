@@ -9,6 +9,7 @@ import time
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from squadlens.functions import draws
@@ -110,6 +111,35 @@ def test_tree_shap_of_a_large_tree_is_quick_and_exact():
     assert np.allclose(forest["expected"] + got.sum(axis=1), stats[at, 1] / stats[at].sum(axis=1), atol=1e-9)
 
 
+def _noisy_vectors(spark, n=300):
+    """Made-up training rows: the first of three features says something about the label."""
+    rng = np.random.default_rng(11)
+    y = rng.integers(0, 2, size=n)
+    rows = [(i, int(y[i]), Vectors.dense(y[i] + rng.normal(), rng.normal(), rng.normal())) for i in range(n)]
+    return spark.createDataFrame(rows, ["performance_id", "label", "features"])
+
+
+def test_grid_search_fits_no_tree_twice(spark, monkeypatch):
+    fitted, forest = [], M.forest
+    monkeypatch.setattr(M, "forest", lambda trees, *rest: fitted.append(trees) or forest(trees, *rest))
+    out = M.tune_frame(spark, _noisy_vectors(spark), [(4, 3, 1), (10, 3, 1), (4, 5, 1), (10, 5, 1)]).collect()
+    assert sum(fitted) == 3 * 2 * 10
+    assert {(r["num_trees"], r["max_depth"]) for r in out} == {(4, 3), (10, 3), (4, 5), (10, 5)}
+    assert all(0.5 < r["auc_mean"] <= 1 for r in out) and sum(r["best"] for r in out) == 1
+
+
+def test_larger_forest_scores_as_the_mean_of_all_its_trees(spark):
+    rows = M.with_class_weights(M.fit_partitions(_noisy_vectors(spark), 300)).persist()
+    aucs = M.nested_aucs(rows, rows, [4, 10], 3, 1)
+    trees = M.forest(4, 3, 1).fit(rows).trees + M.forest(6, 3, 1, M.SEED + 4).fit(rows).trees
+    local = rows.select("label", "features").collect()
+    labels = np.array([r["label"] for r in local])
+    scores = np.array([np.mean([t.predictProbability(r["features"])[1] for t in trees]) for r in local])
+    gaps = scores[labels == 1][:, None] - scores[labels == 0][None, :]
+    assert math.isclose(aucs[10], np.mean((gaps > 1e-12) + 0.5 * (np.abs(gaps) <= 1e-12)), abs_tol=1e-3)
+    rows.unpersist()
+
+
 def test_test_quotas_follow_class_shares():
     assert M.test_quotas({0: 95, 1: 5}) == {0: 19, 1: 1}
     assert sum(M.test_quotas({0: 1001, 1: 37}).values()) == math.ceil(0.2 * 1038)
